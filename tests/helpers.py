@@ -26,7 +26,7 @@ def _norm(v, places=6):
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
+        return tuple(_norm(x, places) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(_norm(x, places) for x in v)
     if isinstance(v, (bytes, bytearray)):

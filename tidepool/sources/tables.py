@@ -19,3 +19,15 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     if columns:
         df = df.select(*columns)
     return df
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read table ``name`` of folder ``root`` as a stream with a declared schema.
+
+    The file source watches the folder and picks this table's files by name, so
+    new files that land there later are read by the next micro-batch.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root)
