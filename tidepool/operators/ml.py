@@ -85,3 +85,28 @@ def auc_grade(auc: Column) -> Column:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def fit_text_classifier(train: DataFrame, text_col: str, label_col: str) -> PipelineModel:
+    """Lower-cased letter words to hashed term counts, then multinomial naive Bayes:
+    one counting pass over the corpus, and the label index travels with the model."""
+    from pyspark.ml.classification import NaiveBayes
+    from pyspark.ml.feature import HashingTF, RegexTokenizer
+    stages = [
+        StringIndexer(inputCol=label_col, outputCol="__label", handleInvalid="keep"),
+        RegexTokenizer(inputCol=text_col, outputCol="__words", pattern=r"(?U)[^\p{L}]+", toLowercase=True),
+        HashingTF(inputCol="__words", outputCol="__features", numFeatures=1 << 18),
+        NaiveBayes(featuresCol="__features", labelCol="__label", modelType="multinomial", smoothing=1.0),
+    ]
+    return Pipeline(stages=stages).fit(train)
+
+
+def predict_top_class(model: PipelineModel, docs: DataFrame) -> DataFrame:
+    """The most probable class name and its probability for every row."""
+    labels = model.stages[0].labels
+    probs = vector_to_array(F.col("probability"))
+    scored = model.transform(docs)
+    best = F.array_position(probs, F.array_max(probs))
+    names = F.array(*[F.lit(x) for x in labels])
+    return scored.select("*", F.element_at(names, best.cast("int")).alias("predicted"),
+                        F.array_max(probs).alias("confidence"))
