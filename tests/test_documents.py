@@ -129,3 +129,43 @@ def test_enrich_on_create(spark, sf, changes):
         elif kind == "delete":
             exists.discard(path)
     assert {tuple(r) for r in P.enrich_on_create(spark, sf).collect()} == exp
+
+
+def _feed(changes):
+    _, _, events = replay(changes)
+    out = set()
+    for cid, path, kind, before, after in events:
+        def m(d):
+            p = None if d is None else d.get("population")
+            return path.split("/")[-2] == "cities" and d is not None and _is_num(p) and p >= 1_000_000
+        pop = after.get("population") if after is not None and _is_int(after.get("population")) else None
+        if m(after) and not m(before):
+            out.add((cid, path, "added", pop))
+        elif m(before) and not m(after):
+            out.add((cid, path, "removed", pop))
+        elif m(before) and m(after) and before != after:
+            out.add((cid, path, "modified", pop))
+    return out
+
+
+def test_document_change_feed(spark, sf, changes):
+    got = {tuple(r) for r in P.document_change_feed(spark, sf).collect()}
+    assert got == _feed(changes)
+    assert {tuple(r) for r in P.enrich_on_create_stream(spark, sf).collect()} == {
+        tuple(r) for r in P.enrich_on_create(spark, sf).collect()}
+
+
+def test_document_change_feed_restart(spark, sf, changes, tmp_path):
+    import glob
+    import shutil
+    from tidepool.streaming.documents import EVENT_SCHEMA, run_change_events
+    df = spark.read.parquet(f"{sf}/doc_changes.parquet")
+    live = tmp_path / "live"
+    live.mkdir()
+    for i, cond in enumerate(["change_id <= 1000", "change_id > 1000"]):
+        df.filter(cond).coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        shutil.copy(glob.glob(str(tmp_path / f"p{i}" / "*.parquet"))[0], live / f"doc_changes-{i}.parquet")
+        run_change_events(spark, str(live), str(tmp_path / "out"), table="doc_changes*")
+    ev = spark.read.schema(EVENT_SCHEMA).parquet(str(tmp_path / "out" / "events"))
+    got = {tuple(r) for r in ev.filter("change_type <> 'created'").select("change_id", "path", "change_type", "population").collect()}
+    assert got == _feed(changes)
