@@ -156,13 +156,16 @@ FROM web_sessions, s"""
 # ---------------------------------------------------------------------------
 # Purchase model
 
-CAT_FEATURES = ["os", "country"]
+CAT_FEATURES = ["os_cat", "country_cat"]
 NUM_FEATURES = ["pageviews_d", "is_mobile_d"]
 
 
 def _model_input(df: DataFrame) -> DataFrame:
     f = flatten_features(df).withColumn("pageviews_d", F.col("pageviews").cast("double")).withColumn(
         "is_mobile_d", F.coalesce(F.col("is_mobile").cast("double"), F.lit(0.0)))
+    # ML attribute names cannot be empty, so an empty text value gets a visible stand-in.
+    for c in ("os", "country"):
+        f = f.withColumn(f"{c}_cat", F.when(F.col(c) == "", "(empty)").otherwise(F.col(c)))
     return f.withColumn("label_d", F.col("label").cast("double"))
 
 
@@ -171,7 +174,7 @@ def _visits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_purchase_model(train: DataFrame, estimator=None):
-    est = estimator or LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=100)
+    est = estimator or LogisticRegression(featuresCol="features", labelCol="label_d", maxIter=100, regParam=0.01)
     return Pipeline(stages=ml.categorical_pipeline(CAT_FEATURES, NUM_FEATURES) + [est]).fit(train)
 
 
