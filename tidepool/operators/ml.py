@@ -66,8 +66,9 @@ def binary_metrics(scored: DataFrame, label: str = "label", predicted: str = "pr
         F.avg(-(y * F.ln(p) + (1 - y) * F.ln(1 - p))).alias("log_loss"))
     by_score = scored.groupBy(F.col(prob).alias("s")).agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"))
     ranked = global_running_sum(by_score, "s", ["neg"])
-    auc = ranked.agg((F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg")))
-                      / (F.sum("pos") * F.sum("neg"))).alias("roc_auc"))
+    pairs = F.sum("pos") * F.sum("neg")
+    auc = ranked.agg(F.try_divide(F.sum(F.col("pos") * (F.col("neg_before") + 0.5 * F.col("neg"))),
+                                  F.when(pairs != 0, pairs)).alias("roc_auc"))
     out = base.withColumn("__one", F.lit(1)).join(F.broadcast(auc.withColumn("__one", F.lit(1))), "__one")
     tp, fp, fn, tn = (F.col(c).cast("double") for c in ("tp", "fp", "fn", "tn"))
     precision = F.try_divide(tp, F.when(tp + fp != 0, tp + fp))
