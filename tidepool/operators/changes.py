@@ -121,3 +121,19 @@ def latest_versions(cells: DataFrame, keys: Sequence[str], version: Sequence[str
     """Newest ``n`` versions per key (for example row, family and qualifier)."""
     w = Window.partitionBy(*keys).orderBy(*[F.col(v).desc() for v in version])
     return cells.withColumn("__rn", F.row_number().over(w)).filter(F.col("__rn") <= n).drop("__rn")
+
+
+def copy_families(src: DataFrame, dst: DataFrame, families: Sequence[str], ts) -> DataFrame:
+    """Merge the newest version of every cell in the chosen column families of ``src``
+    into ``dst`` under the new timestamp ``ts``.
+
+    Cells are (row_key, family, qualifier, ts, value). A copied cell replaces a
+    destination cell with the same coordinates and timestamp; other versions stay.
+    """
+    fam = F.array(*[F.lit(f) for f in families])
+    newest = latest_versions(src.filter(F.array_contains(fam, F.col("family"))),
+                             ["row_key", "family", "qualifier"], ["ts"], 1)
+    copied = newest.withColumn("ts", F.lit(ts).cast("timestamp"))
+    keys = ["row_key", "family", "qualifier", "ts"]
+    kept = dst.join(copied.select(*keys), keys, "left_anti")
+    return kept.unionByName(copied.select(*dst.columns))

@@ -111,3 +111,44 @@ def predict_top_class(model: PipelineModel, docs: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(x) for x in labels])
     return scored.select("*", F.element_at(names, best.cast("int")).alias("predicted"),
                         F.array_max(probs).alias("confidence"))
+
+
+def train_mlp(df: DataFrame, label: str, features: Sequence[str], hidden: Sequence[int] = (32, 32),
+              seed: int = 42, max_iter: int = 200):
+    """Softmax network ``len(features)-hidden-2`` giving the probability of class 1;
+    features are scaled to unit range first."""
+    from pyspark.ml.classification import MultilayerPerceptronClassifier
+    from pyspark.ml.feature import MinMaxScaler
+    stages = [VectorAssembler(inputCols=list(features), outputCol="__raw", handleInvalid="keep"),
+              MinMaxScaler(inputCol="__raw", outputCol="__features"),
+              MultilayerPerceptronClassifier(featuresCol="__features", labelCol=label,
+                                             layers=[len(features), *hidden, 2], seed=seed, maxIter=max_iter)]
+    return Pipeline(stages=stages).fit(df)
+
+
+def tune_regressor(train: DataFrame, evaluate: DataFrame, label: str, features: Sequence[str],
+                   grid: Sequence[dict], parallelism: int = 2):
+    """Fit one gradient-boosted regressor per setting (``parallelism`` at a time), keep
+    the setting with the lowest RMSE on ``evaluate``, and refit it on both sets.
+
+    Returns (final model, rows of (trial, setting, rmse, best)).
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from pyspark.ml.evaluation import RegressionEvaluator
+    from pyspark.ml.regression import GBTRegressor
+    assembler = VectorAssembler(inputCols=list(features), outputCol="__features")
+    ev = RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse")
+
+    def fit(setting):
+        est = GBTRegressor(featuresCol="__features", labelCol=label, seed=42, **setting)
+        model = Pipeline(stages=[assembler, est]).fit(train)
+        return ev.evaluate(model.transform(evaluate))
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        scores = list(pool.map(fit, grid))
+    best = min(range(len(grid)), key=lambda i: (scores[i], i))
+    final = Pipeline(stages=[assembler, GBTRegressor(featuresCol="__features", labelCol=label, seed=42,
+                                                     **grid[best])]).fit(train.unionByName(evaluate))
+    trials = [(i + 1, str(sorted(g.items())), float(scores[i]), i == best) for i, g in enumerate(grid)]
+    return final, trials

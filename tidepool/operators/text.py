@@ -94,3 +94,17 @@ def encode_sequences(docs: DataFrame, vocab: DataFrame, length: int) -> DataFram
     arr = F.coalesce(ids, F.array().cast("array<int>"))
     padded = F.concat(F.array_repeat(F.lit(0), F.lit(length) - F.size(arr)), arr)
     return out.select("doc_id", padded.cast("array<int>").alias("ids"))
+
+
+def bucket_sentiment(posts: DataFrame, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """Label each post from its own score: negative below 0, mixed in [0, 0.1),
+    neutral at exactly 0.1, positive above; posts without text are dropped.
+
+    The score is compared as a decimal so that 0.1 means exactly one tenth.
+    """
+    s = F.col(score_col).cast("decimal(20,10)")
+    tenth = F.lit("0.1").cast("decimal(20,10)")
+    label = (F.when(s.isNull(), F.lit(None).cast("string")).when(s < 0, "negative").when(s < tenth, "mixed")
+              .when(s == tenth, "neutral").otherwise("positive"))
+    kept = posts.filter(F.col(text_col).isNotNull() & (F.trim(F.col(text_col)) != ""))
+    return kept.withColumn("sentiment", label)

@@ -559,3 +559,83 @@ def fill_county_names(spark: SparkSession, root: str) -> DataFrame:
 
 FILL_COUNTY_NAMES_SQL = """WITH s AS (SELECT DISTINCT fips, county FROM county_daily WHERE fips IS NOT NULL)
 SELECT x.*, s.county FROM county_crosswalk x LEFT JOIN s ON x.county_fips = s.fips"""
+
+
+# ---------------------------------------------------------------------------
+# Regional panel and the county scorecard
+
+
+def regional_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Metro-area daily panel in one job: merge repeated county rows, fill each county's
+    missing days on a straight line, map counties to metro areas, sum once per metro
+    and date, difference, per-capita rates, 7-row means, the day's quartiles across
+    metros, and the day's dense rank by rate."""
+    panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
+    filled = P.interpolate_gaps(panel, "fips", ["cases", "deaths"])
+    cw = crosswalk(spark, root, ["county_fips", "cbsacode", "cbsatitle", "msa_pop"]).filter(F.col("cbsacode").isNotNull())
+    joined = join_validated(filled, cw, "fips", "county_fips")
+    region = joined.groupBy("cbsacode", "date").agg(
+        F.max("cbsatitle").alias("cbsatitle"), F.max("msa_pop").alias("population"),
+        F.count(F.lit(1)).alias("n_counties"), F.sum("cases").alias("cases"),
+        F.sum(F.coalesce("deaths", F.lit(0))).alias("deaths"))
+    w = P.entity_window("cbsacode")
+    region = (region.withColumn("new_cases", F.col("cases") - F.lag("cases").over(w))
+                    .withColumn("new_deaths", F.col("deaths") - F.lag("deaths").over(w))
+                    .withColumn("cases_per_100k", P.per_capita("cases", "population"))
+                    .withColumn("new_cases_avg7", P.rolling_mean("new_cases", "cbsacode")))
+    q = (region.groupBy("date").agg(F.percentile(F.col("cases_per_100k"), [0.25, 0.5, 0.75]).alias("q"))
+               .select("date", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")))
+    rank, _ = P.dense_rank_desc("cases_per_100k", "date")
+    ranked = region.withColumn("rank", rank.cast("int"))
+    ranked = ranked.withColumn("max_rank", F.max("rank").over(Window.partitionBy("date")))
+    return ranked.join(q, "date", "left").select(
+        "cbsacode", "date", "cbsatitle", "population", "n_counties", "cases", "deaths", "new_cases", "new_deaths",
+        "cases_per_100k", "new_cases_avg7", "q25", "q50", "q75", "rank", "max_rank")
+
+
+# Scorecard rules: (indicator, met when, exceeded when), as fixed thresholds.
+SCORECARD_RULES = [
+    ("declining_days", "value >= 14", None),
+    ("hospital_mean_pct_change", "value < 0.05", None),
+    ("icu_share_2w", "value <= 0.2", "value <= 0.1"),
+]
+
+
+def county_scorecard(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
+    """Grade each county failed, met or exceeded on its declining case trend, its
+    hospital change and its pooled intensive-care share; a missing value gets no grade.
+
+    Testing and positivity indicators need testing counts, which the tables lack.
+    """
+    from tidepool.plans import hospital as H
+    dec = declining_days(spark, root, as_of).select("fips", F.lit("declining_days").alias("indicator"),
+                                                     F.col("declining_days").cast("double").alias("value"))
+    hosp = H.hospital_pct_change(spark, root, as_of).select(
+        "fips", F.lit("hospital_mean_pct_change").alias("indicator"), F.col("mean_pct_change").alias("value"))
+    icu = H.recent_weeks_icu_share(spark, root).select("fips", F.lit("icu_share_2w").alias("indicator"),
+                                                       F.col("share_2w").alias("value"))
+    values = dec.unionByName(hosp).unionByName(icu)
+    grade = F.lit(None).cast("string")
+    for name, met, exceeded in reversed(SCORECARD_RULES):
+        rule = F.when(F.col("value").isNull(), F.lit(None).cast("string"))
+        if exceeded:
+            rule = rule.when(F.expr(exceeded), "exceeded")
+        rule = rule.when(F.expr(met), "met").otherwise("failed")
+        grade = F.when(F.col("indicator") == name, rule).otherwise(grade)
+    return values.withColumn("grade", grade)
+
+
+REGIONAL_PANEL_SQL = f"""WITH f AS ({FILL_CASE_GAPS_SQL}),
+j AS (SELECT f.*, x.cbsacode, x.cbsatitle, x.msa_pop FROM f JOIN county_crosswalk x ON f.fips = x.county_fips WHERE x.cbsacode IS NOT NULL),
+r AS (SELECT cbsacode, date, max(cbsatitle) AS cbsatitle, max(msa_pop) AS population, count(*) AS n_counties,
+        CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(coalesce(deaths, 0)) AS BIGINT) AS deaths FROM j GROUP BY cbsacode, date),
+d AS (SELECT *, cases - lag(cases) OVER w AS new_cases, deaths - lag(deaths) OVER w AS new_deaths,
+        cases * 100000.0 / population AS cases_per_100k FROM r WINDOW w AS (PARTITION BY cbsacode ORDER BY date)),
+m AS (SELECT *, CASE WHEN count(new_cases) OVER w7 = 7 THEN avg(new_cases) OVER w7 END AS new_cases_avg7
+      FROM d WINDOW w7 AS (PARTITION BY cbsacode ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)),
+q AS (SELECT date, quantile_cont(cases_per_100k, 0.25) AS q25, quantile_cont(cases_per_100k, 0.5) AS q50,
+        quantile_cont(cases_per_100k, 0.75) AS q75 FROM m GROUP BY date),
+k AS (SELECT m.*, CASE WHEN cases_per_100k IS NOT NULL THEN CAST(dense_rank() OVER (PARTITION BY date ORDER BY cases_per_100k DESC) AS INTEGER) END AS rank FROM m)
+SELECT k.cbsacode, k.date, k.cbsatitle, k.population, k.n_counties, k.cases, k.deaths, k.new_cases, k.new_deaths,
+  k.cases_per_100k, k.new_cases_avg7, q.q25, q.q50, q.q75, k.rank, max(k.rank) OVER (PARTITION BY k.date) AS max_rank
+FROM k LEFT JOIN q USING (date)"""
