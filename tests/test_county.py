@@ -31,6 +31,7 @@ CASES = [
     ("metro_case_rollup", C.metro_case_rollup, C.METRO_CASE_ROLLUP_SQL),
     ("fill_county_names", C.fill_county_names, C.FILL_COUNTY_NAMES_SQL),
     ("regional_panel", C.regional_panel, C.REGIONAL_PANEL_SQL),
+    ("lookback_summary", C.lookback_summary, C.LOOKBACK_SUMMARY_SQL),
 ]
 
 

@@ -40,3 +40,15 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None =
     if rank_col:
         top = top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return top
+
+
+def global_dense_rank(df: DataFrame, col: str, out: str = "rank", descending: bool = True) -> DataFrame:
+    """Dense rank of a numeric column over the whole table without a single-task window:
+    the distinct values get their positions from a range-partitioned running count and
+    are joined back. Null values get a null rank."""
+    key = -F.col(col) if descending else F.col(col)
+    vals = (df.select(col).filter(F.col(col).isNotNull()).distinct()
+              .withColumn("__key", key.cast("double")).withColumn("__one", F.lit(1).cast("long")))
+    ranked = global_running_sum(vals, "__key", ["__one"]).select(
+        col, (F.col("__one_before") + 1).cast("int").alias(out))
+    return df.join(ranked, col, "left").select(*df.columns, out)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tidepool.functions.numeric import round_half_even
 from tidepool.operators import panel as P
 from tidepool.operators.joins import join_validated, update_from
+from tidepool.operators.ordering import global_dense_rank
 from tidepool.sources.tables import read_table
 
 PANEL_COLUMNS = ["date", "county", "state", "fips", "cases", "deaths", "new_cases", "new_deaths"]
@@ -639,3 +640,31 @@ k AS (SELECT m.*, CASE WHEN cases_per_100k IS NOT NULL THEN CAST(dense_rank() OV
 SELECT k.cbsacode, k.date, k.cbsatitle, k.population, k.n_counties, k.cases, k.deaths, k.new_cases, k.new_deaths,
   k.cases_per_100k, k.new_cases_avg7, q.q25, q.q50, q.q75, k.rank, max(k.rank) OVER (PARTITION BY k.date) AS max_rank
 FROM k LEFT JOIN q USING (date)"""
+
+
+def lookback_summary(spark: SparkSession, root: str, as_of: str = "2021-03-01",
+                     offsets: Sequence[int] = (31, 15, 8)) -> DataFrame:
+    """Per county: cumulative cases 31, 15 and 8 days before ``as_of`` (a month, two
+    weeks and a week ago in the reports' convention) and on its latest date before
+    ``as_of``; the increase over the last week, its percent change, and the county's
+    rank by that increase (largest first)."""
+    panel = clean_panel(spark, root, ["date", "fips", "cases"], before=as_of)
+    a = F.lit(as_of).cast("date")
+    aggs = [F.max(F.when(F.col("date") == F.date_sub(a, o), F.col("cases"))).alias(f"cases_{o}d_ago") for o in offsets]
+    out = panel.groupBy("fips").agg(*aggs, F.max_by("cases", "date").alias("cases_latest"),
+                                    F.max("date").alias("latest_date"))
+    week = f"cases_{offsets[-1]}d_ago"
+    out = out.withColumn("weekly_increase", F.col("cases_latest") - F.col(week)).withColumn(
+        "weekly_pct_change", round_half_even(F.try_divide((F.col("cases_latest") - F.col(week)) * 100.0,
+                                                           F.when(F.col(week) != 0, F.col(week).cast("double"))), 1))
+    return global_dense_rank(out, "weekly_increase", "increase_rank")
+
+
+LOOKBACK_SUMMARY_SQL = f"""WITH {CLEAN_PANEL_CTE},
+a AS (SELECT fips, max(cases) FILTER (WHERE date = DATE '2021-03-01' - 31) AS cases_31d_ago,
+        max(cases) FILTER (WHERE date = DATE '2021-03-01' - 15) AS cases_15d_ago,
+        max(cases) FILTER (WHERE date = DATE '2021-03-01' - 8) AS cases_8d_ago,
+        arg_max(cases, date) AS cases_latest, max(date) AS latest_date FROM clean WHERE date < DATE '2021-03-01' GROUP BY fips),
+b AS (SELECT *, cases_latest - cases_8d_ago AS weekly_increase,
+        round_even((cases_latest - cases_8d_ago) * 100.0 / NULLIF(cases_8d_ago, 0) * 10, 0) / 10 AS weekly_pct_change FROM a)
+SELECT *, CASE WHEN weekly_increase IS NOT NULL THEN CAST(dense_rank() OVER (ORDER BY weekly_increase DESC) AS INTEGER) END AS increase_rank FROM b"""
