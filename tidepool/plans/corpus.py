@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions import text as T
 from tidepool.operators import text as X
 from tidepool.session import new_output_dir
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, spread
 
 # The keyword queries answered by the search job, as (query_id, text).
 SEARCH_QUERIES = [(1, "the"), (2, "river light"), (3, "Light  RIVER"), (4, ""), (5, "!!"), (6, "qqqzzz the")]
@@ -19,7 +19,7 @@ STOPWORDS = ("the", "a", "an", "and", "of", "to", "in", "is")
 
 
 def _docs(spark: SparkSession, root: str, cols=("doc_id", "text")) -> DataFrame:
-    return read_table(spark, root, "documents", list(cols))
+    return spread(read_table(spark, root, "documents", list(cols)))
 
 
 def build_search_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -113,10 +113,13 @@ def encode_categories(df: DataFrame, col: str, vocabulary: list[str]) -> tuple[D
     return enc, unknown
 
 
-def encode_operating_systems(spark: SparkSession, root: str) -> DataFrame:
+def encode_operating_systems(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
+    """Operating system ids and one-hot vectors per visit; values outside the list are
+    written with their counts as a report."""
     df = read_table(spark, root, "web_sessions", ["visitId", "device"]).select(
         "visitId", F.col("device.operatingSystem").alias("operatingSystem"))
-    enc, _ = encode_categories(df, "operatingSystem", OS_VOCABULARY)
+    enc, unknown = encode_categories(df, "operatingSystem", OS_VOCABULARY)
+    unknown.write.mode("overwrite").parquet(report_dir or new_output_dir(spark, "unknown_operating_systems"))
     return enc.select("visitId", "os_id", "onehot")
 
 

@@ -31,3 +31,16 @@ def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_fil
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (tokenizing long texts) every core.
+
+    A small table stored in few row groups scans into fewer partitions than there
+    are task slots; only then are its rows dealt round-robin over the default
+    parallelism. Large inputs already have enough partitions and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
