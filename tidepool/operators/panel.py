@@ -33,8 +33,15 @@ def resolve_duplicates(df: DataFrame, keys: Sequence[str], columns: Sequence[str
 
 
 def clean_county_panel(county_daily: DataFrame) -> DataFrame:
-    """Rows with a county code, with repeated (fips, date) rows merged by maximum."""
-    return resolve_duplicates(county_daily.filter(F.col("fips").isNotNull()), ["fips", "date"])
+    """Rows with a county code, with repeated (fips, date) rows merged by maximum.
+
+    The rows are hash-partitioned by county before merging, so the merge and every
+    later per-county window (and a join on the county code) reuse one shuffle
+    instead of shuffling by (fips, date) and then again by fips. A county's series
+    is bounded by its number of days, so this key cannot grow hot.
+    """
+    rows = county_daily.filter(F.col("fips").isNotNull()).repartition("fips")
+    return resolve_duplicates(rows, ["fips", "date"])
 
 
 def entity_window(keys: str | Sequence[str], order: str = "date") -> Window:
@@ -65,11 +72,12 @@ def doubling_time(df: DataFrame, col: str, keys: str | Sequence[str], n: int = 7
     flag = "__above_floor"
     keys = _cols(keys)
     w = Window.partitionBy(*keys, flag).orderBy(order)
-    ratio = F.try_divide(F.col(col).cast("double"), F.lag(col, n - 1).over(w).cast("double"))
+    ratio = F.try_divide(F.col(col).cast("double"), F.col("__back").cast("double"))
     value = F.when(F.col(flag) & (ratio > 0) & (ratio != 1.0),
                    F.lit((n - 1) * math.log(2)) / F.ln(ratio))
     return (df.withColumn(flag, F.coalesce(F.col(col) >= floor, F.lit(False)))
-              .withColumn(out, value).drop(flag))
+              .withColumn("__back", F.lag(col, n - 1).over(w))
+              .withColumn(out, value).drop(flag, "__back"))
 
 
 def per_capita(col: str | Column, population: str | Column, per: float = 100_000.0) -> Column:

@@ -27,7 +27,8 @@ MERGED_CTE = """merged AS (
 def merged_hospital(spark: SparkSession, root: str, measures: list[str] | None = None) -> DataFrame:
     ms = measures or MEASURES
     raw = read_table(spark, root, "hospital_daily", ["fips", "date", *ms])
-    return raw.groupBy("fips", "date").agg(*[F.max(nan_to_null(m)).alias(m) for m in ms])
+    # Partition by county once: the merge and the per-county windows share it.
+    return raw.repartition("fips").groupBy("fips", "date").agg(*[F.max(nan_to_null(m)).alias(m) for m in ms])
 
 
 def hospital_utilization(spark: SparkSession, root: str) -> DataFrame:
