@@ -137,3 +137,32 @@ def copy_families(src: DataFrame, dst: DataFrame, families: Sequence[str], ts) -
     keys = ["row_key", "family", "qualifier", "ts"]
     kept = dst.join(copied.select(*keys), keys, "left_anti")
     return kept.unionByName(copied.select(*dst.columns))
+
+
+def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], mode: str = "replace") -> DataFrame:
+    """Write ``rows`` into ``target`` by key.
+
+    'replace': a matched row is replaced and a new key is inserted. 'merge': only the
+    non-null fields of ``rows`` overwrite the target's, new keys are inserted.
+    'update': matched rows change as in 'merge', new keys are dropped.
+    """
+    keys = list(key)
+    values = [c for c in target.columns if c not in keys]
+    r = rows.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in values if c in rows.columns],
+                    F.lit(True).alias("__in_rows"))
+    t = target.withColumn("__in_target", F.lit(True))
+    j = t.join(r, keys, "full")
+    out = []
+    for c in values:
+        new = F.col(f"__new_{c}") if c in rows.columns else F.lit(None).cast(target.schema[c].dataType)
+        if mode == "replace":
+            expr = F.when(F.col("__in_rows"), new).otherwise(F.col(c))
+        else:
+            expr = F.when(F.col("__in_rows") & new.isNotNull(), new).otherwise(F.col(c))
+        out.append(expr.alias(c))
+    res = j.select(*keys, *out, "__in_target", "__in_rows")
+    if mode == "update":
+        res = res.filter(F.col("__in_target").isNotNull())
+    elif mode not in ("replace", "merge"):
+        raise ValueError(f"unknown mode {mode!r}")
+    return res.drop("__in_target", "__in_rows")

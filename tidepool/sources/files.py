@@ -11,3 +11,10 @@ def scan_objects(spark: SparkSession, root: str, suffix: str = "*") -> DataFrame
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
           .option("pathGlobFilter", f"*{suffix}" if not suffix.startswith("*") else suffix).load(root))
     return df.select("path", F.col("length").alias("bytes"), "content", F.col("modificationTime").alias("modified"))
+
+
+def load_json_records(spark: SparkSession, path: str, schema: str, field: str | None = None) -> DataFrame:
+    """Records from JSON files (one document per file); with ``field``, one row per
+    element of that top-level array of structs."""
+    df = spark.read.schema(schema).option("multiLine", "true").json(path)
+    return df.select(F.inline(F.col(field))) if field else df
