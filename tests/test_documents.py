@@ -169,3 +169,16 @@ def test_document_change_feed_restart(spark, sf, changes, tmp_path):
     ev = spark.read.schema(EVENT_SCHEMA).parquet(str(tmp_path / "out" / "events"))
     got = {tuple(r) for r in ev.filter("change_type <> 'created'").select("change_id", "path", "change_type", "population").collect()}
     assert got == _feed(changes)
+
+
+def test_patch_documents(spark):
+    from pyspark.sql import functions as F
+    from tidepool.operators.documents import patch_documents
+    docs = spark.createDataFrame([("c1", ["a", "a", "b"], 10, "X"), ("c2", None, None, "Y"), ("c3", ["a"], 1, None)],
+                                 "path string, regions array<string>, population bigint, state string")
+    out = patch_documents(docs, F.col("state").isin("X", "Y"), {
+        "regions": ("array_union", ["b", "c"]), "population": ("increment", 5), "state": ("delete",)})
+    got = {r.path: (r.regions, r.population, r.state) for r in out.collect()}
+    assert got == {"c1": (["a", "a", "b", "c"], 15, None), "c2": (["b", "c"], 5, None), "c3": (["a"], 1, None)}
+    out = patch_documents(docs, F.lit(True), {"regions": ("array_remove", ["a"])})
+    assert {r.path: r.regions for r in out.collect()} == {"c1": ["b"], "c2": None, "c3": []}

@@ -89,9 +89,8 @@ def apply_guarded(balances: DataFrame, moves: DataFrame, account: str = "account
     below the amount, 'capped' when the destination would exceed ``cap``, and
     'applied' otherwise. Returns (move outcomes, new balances); money is conserved.
     """
-    m = moves.withColumn("__mid", F.monotonically_increasing_id())
-    touches = (m.select("__mid", F.col(source).alias("__acct"))
-                .unionByName(m.select("__mid", F.col(dest).alias("__acct"))))
+    m = moves
+    touches = m.select(F.col(source).alias("__acct")).unionByName(m.select(F.col(dest).alias("__acct")))
     busy = touches.groupBy("__acct").agg(F.count(F.lit(1)).alias("__uses"))
     src_b = balances.select(F.col(account).alias("__src"), F.col(balance).alias("__src_bal"))
     dst_b = balances.select(F.col(account).alias("__dst"), F.col(balance).alias("__dst_bal"))
