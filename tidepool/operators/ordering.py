@@ -52,3 +52,21 @@ def global_dense_rank(df: DataFrame, col: str, out: str = "rank", descending: bo
     ranked = global_running_sum(vals, "__key", ["__one"]).select(
         col, (F.col("__one_before") + 1).cast("int").alias(out))
     return df.join(ranked, col, "left").select(*df.columns, out)
+
+
+def distinct_top_k(df: DataFrame, score: str, order: Sequence[Column], k: int, rank_col: str | None = None) -> DataFrame:
+    """First ``k`` distinct rows in ``order``, where ``order`` starts with ``score``
+    descending, without shuffling every row for the de-duplication.
+
+    Only rows scoring at least the k-th largest distinct score can be among the
+    first k distinct rows, so that one number is found first (a partial top-k over
+    the distinct score values), and the de-duplication and final top-k run on the
+    rows that reach it; the bound is a plain literal filter, which the Parquet scan
+    uses to skip row groups.
+    """
+    kth = (df.select(score).filter(F.col(score).isNotNull()).distinct()
+             .orderBy(F.col(score).desc()).limit(k).agg(F.min(score)).first()[0])
+    if kth is None:
+        return top_k(df.limit(0), order, k, rank_col)
+    cand = df.filter(F.col(score) >= F.lit(kth)).distinct()
+    return top_k(cand, order, k, rank_col)

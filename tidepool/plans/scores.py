@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidepool.operators.ordering import top_k
+from tidepool.operators.ordering import distinct_top_k
 from tidepool.session import new_output_dir
 from tidepool.sources.sinks import append_checked
 from tidepool.sources.tables import read_table, stream_table
@@ -14,24 +14,25 @@ def score_order() -> list:
     return [F.col("score").desc(), F.col("player_id").asc(), F.col("ts").asc()]
 
 
-def _distinct_scored(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "game_scores", ["player_id", "score", "ts"]).filter(
-        F.col("score").isNotNull()).distinct()
+def _scored(spark: SparkSession, root: str) -> DataFrame:
+    """Score rows with a score; exact repeats are removed by ``distinct_top_k``."""
+    return read_table(spark, root, "game_scores", ["player_id", "score", "ts"]).filter(F.col("score").isNotNull())
 
 
 def leaderboard(spark: SparkSession, root: str, as_of: str = "2025-01-01T00:00:00Z", k: int = 10) -> DataFrame:
     """Top ``k`` score rows of all time and of the last 168, 730 and 8760 hours.
 
-    Each span is its own partial top-k (no window over a whole span), and the time
-    filters reach the scan.
+    Each span is its own partial top-k (no window over a whole span, no shuffle of
+    every row to drop repeats), and the time and score bounds reach the scan.
     """
-    rows = _distinct_scored(spark, root)
+    rows = _scored(spark, root)
     t = F.to_timestamp(F.lit(as_of))
     spans = [("all", None), ("168h", 168), ("730h", 730), ("8760h", 8760)]
     out = None
     for name, hours in spans:
         sub = rows if hours is None else rows.filter(F.col("ts") > t - F.make_dt_interval(F.lit(0), F.lit(hours)))
-        top = top_k(sub, score_order(), k, "rank").select(F.lit(name).alias("span"), "rank", "player_id", "score", "ts")
+        top = distinct_top_k(sub, "score", score_order(), k, "rank").select(
+            F.lit(name).alias("span"), "rank", "player_id", "score", "ts")
         out = top if out is None else out.unionByName(top)
     return out
 
@@ -54,7 +55,7 @@ def keyset_page_scores(spark: SparkSession, root: str, cursor=(500000, 0, "1970-
     after = ((F.col("score") < c_score)
              | ((F.col("score") == c_score) & ((F.col("player_id") > c_player)
                                                | ((F.col("player_id") == c_player) & (F.col("ts") > ts0)))))
-    page = top_k(_distinct_scored(spark, root).filter(after), score_order(), n, "pos")
+    page = distinct_top_k(_scored(spark, root).filter(after), "score", score_order(), n, "pos")
     return page.select("pos", "player_id", "score", "ts")
 
 
