@@ -26,5 +26,6 @@ def text_profile_model():
 
 
 def annotate_documents(spark: SparkSession, root: str, batch_size: int = 10) -> DataFrame:
+    """Run the text profile model over every document in batches of ten; errors stay per item."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
     return run_annotations(docs, text_profile_model, "text", ["doc_id"], batch_size)

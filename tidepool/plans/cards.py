@@ -18,6 +18,7 @@ def key_table_path(spark: SparkSession, root: str) -> str:
 
 
 def make_row_keys(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """One stored random 256-bit key per shopper; existing keys are reused."""
     orders = read_table(spark, root, "checkout_orders", ["user_id"])
     return protect.make_row_keys(orders, "user_id", path or key_table_path(spark, root))
 

@@ -74,11 +74,13 @@ def update_search_index(spark: SparkSession, root: str, index_path: str | None =
 
 
 def build_normalized_index(spark: SparkSession, root: str, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
+    """Distinct (term, document) pairs of lower-cased, punctuation-stripped words without stopwords."""
     stems = spark.createDataFrame([], "token string, stem string")
     return X.normalized_index(_docs(spark, root), stopwords, stems)
 
 
 def storage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Documents and stored UTF-8 text bytes per source and language."""
     d = _docs(spark, root, ("source", "lang", "text"))
     return d.groupBy("source", "lang").agg(F.count(F.lit(1)).alias("n_docs"),
                                            F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).cast("long").alias("bytes"))
@@ -89,14 +91,17 @@ FROM documents GROUP BY source, lang"""
 
 
 def word_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Next-word counts for every two-word prefix of the corpus."""
     return X.word_transitions(_docs(spark, root))
 
 
 def fit_vocabulary(spark: SparkSession, root: str, size: int = 20000) -> DataFrame:
+    """The 20,000 most frequent words with ids from 1 by frequency."""
     return X.fit_vocabulary(_docs(spark, root), size)
 
 
 def encode_sequences(spark: SparkSession, root: str, length: int = 50, size: int = 20000) -> DataFrame:
+    """Each document as 50 vocabulary ids: the last known words in order, left-padded with 0."""
     docs = _docs(spark, root)
     return X.encode_sequences(docs, X.fit_vocabulary(docs, size), length)
 

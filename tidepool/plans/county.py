@@ -35,6 +35,7 @@ def clean_panel(spark: SparkSession, root: str, columns: Sequence[str] | None =
 
 
 def crosswalk(spark: SparkSession, root: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """The county crosswalk, optionally only some columns."""
     return read_table(spark, root, "county_crosswalk", list(columns) if columns else None)
 
 
@@ -204,6 +205,7 @@ WHERE fips IS NOT NULL AND cases > 1000 GROUP BY fips"""
 
 
 def last_seven_rows(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
+    """The latest seven reported rows of every county."""
     panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
     return P.last_n_rows(panel, "fips", n).select("fips", "date", "cases", "deaths")
 
@@ -214,6 +216,7 @@ QUALIFY row_number() OVER (PARTITION BY fips ORDER BY date DESC) <= 7"""
 
 
 def keep_active_counties(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
+    """Whole history of the counties that reported in the 8 days before ``as_of``."""
     panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
     return P.keep_active(panel, "fips", as_of, 8).select("fips", "date", "cases", "deaths")
 
@@ -253,6 +256,7 @@ FROM clean c LEFT JOIN clean p ON p.fips = c.fips AND p.date = c.date - 1"""
 
 
 def fill_case_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each county's missing days filled on a straight line between the neighbouring reports."""
     panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
     return P.interpolate_gaps(panel, "fips", ["cases", "deaths"])
 
@@ -371,6 +375,7 @@ SELECT r.fips, r.date, r.rate, q.q25, q.q50, q.q75 FROM r LEFT JOIN q USING (dat
 
 
 def rank_counties_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Counties ranked each day by cases per 100,000 (dense, highest first) with the day's lowest rank."""
     rated = _rated(spark, root)
     rank, _ = P.dense_rank_desc("rate", "date")
     ranked = rated.withColumn("rank", rank.cast("int"))
@@ -422,6 +427,7 @@ SELECT st.state, st.date, CAST(st.cases AS BIGINT) AS cases, CAST(st.deaths AS B
 
 
 def count_flat_days(spark: SparkSession, root: str) -> DataFrame:
+    """Per state, the reporting days on which the state's total cases did not change."""
     st = _state_totals(spark, root)
     prev = F.lag("cases").over(Window.partitionBy("state").orderBy("date"))
     return (st.withColumn("flat", F.col("cases") == prev)
@@ -434,6 +440,7 @@ SELECT state, count(*) FILTER (WHERE flat) AS flat_days, count(cases) AS n_days
 
 
 def growth_days(spark: SparkSession, root: str, pct: float = 10.0) -> DataFrame:
+    """State days whose total cases grew more than ``pct`` percent over the previous report."""
     st = _state_totals(spark, root)
     prev = F.lag("cases").over(Window.partitionBy("state").orderBy("date"))
     g = st.withColumn("previous_cases", prev).filter(F.col("previous_cases") > 0)
@@ -505,6 +512,7 @@ FROM a WHERE cases_sum > 1000 ORDER BY ratio DESC NULLS LAST, state LIMIT 10"""
 
 
 def tag_metro_area(spark: SparkSession, root: str) -> DataFrame:
+    """Every reporting county with its metro area code and title, null outside one."""
     counties = read_table(spark, root, "county_daily", ["fips"]).filter(F.col("fips").isNotNull()).distinct()
     cw = crosswalk(spark, root, ["county_fips", "cbsacode", "cbsatitle"])
     return (counties.join(cw, counties.fips == cw.county_fips, "left").select("fips", "cbsacode", "cbsatitle"))
@@ -515,6 +523,7 @@ LEFT JOIN county_crosswalk x ON d.fips = x.county_fips"""
 
 
 def metro_members(spark: SparkSession, root: str) -> DataFrame:
+    """Member counties of each metro area as a sorted list."""
     cw = crosswalk(spark, root, ["county_fips", "cbsacode", "cbsatitle"]).filter(F.col("cbsacode").isNotNull())
     out = cw.groupBy("cbsacode").agg(F.max("cbsatitle").alias("cbsatitle"),
                                      F.sort_array(F.collect_set("county_fips")).alias("members"))

@@ -25,6 +25,7 @@ MERGED_CTE = """merged AS (
 
 
 def merged_hospital(spark: SparkSession, root: str, measures: list[str] | None = None) -> DataFrame:
+    """Hospital rows merged per county and day, each measure at its maximum, NaN as missing."""
     ms = measures or MEASURES
     raw = read_table(spark, root, "hospital_daily", ["fips", "date", *ms])
     # Partition by county once: the merge and the per-county windows share it.

@@ -33,6 +33,7 @@ def _n_items(items: str = "items"):
 
 
 def daily_order_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, items and shoppers per UTC day, each order counted once."""
     from tidepool.functions.dates import utc_date
     o = _orders(spark, root, ["order_id", "user_id", "placed_at", "items"])
     return (o.groupBy(utc_date("placed_at").alias("day"))
@@ -47,6 +48,7 @@ FROM o GROUP BY 1"""
 
 
 def top_products_by_quantity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten products ordered in the largest quantity, each order counted once."""
     o = _orders(spark, root, ["order_id", "items"])
     lines = o.select("order_id", F.inline("items"))
     agg = lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("quantity"),
@@ -61,6 +63,7 @@ GROUP BY product_id ORDER BY quantity DESC, product_id LIMIT 10"""
 
 
 def product_categories(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product and category with the exact price."""
     cat = read_table(spark, root, "product_catalog", ["id", "name", "price_usd", "categories"])
     return cat.select(
         "id", F.explode(F.array_distinct("categories")).alias("category"), "name",
@@ -73,6 +76,7 @@ PRODUCT_CATEGORIES_SQL = """SELECT id, unnest(list_distinct(categories)) AS cate
 
 
 def product_id_kmers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Sliding substrings of length ``k`` of every product id, one row per position."""
     cat = read_table(spark, root, "product_catalog", ["id"])
     pos = F.explode(F.sequence(F.lit(1), F.length("id") - k + 1))
     return (cat.filter(F.length("id") >= k).select("id", pos.alias("pos"))
@@ -95,6 +99,7 @@ SEARCH_PRODUCTS_SQL = """SELECT id, name FROM product_catalog WHERE contains(low
 
 
 def build_label_index(spark: SparkSession, root: str) -> DataFrame:
+    """For each catalog category: its distinct products, sorted, and the smallest id as representative."""
     cat = read_table(spark, root, "product_catalog", ["id", "categories"])
     pairs = cat.select("id", F.explode("categories").alias("category")).distinct()
     return pairs.groupBy("category").agg(F.sort_array(F.collect_list("id")).alias("products"),
@@ -120,6 +125,7 @@ FROM (SELECT DISTINCT product_id FROM cart_events WHERE product_id IS NOT NULL)
 
 
 def cart_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current cart lines per shopper, rebuilt from add and empty events."""
     ev = read_table(spark, root, "cart_events", ["event_id", "user_id", "event_time", "action", "product_id", "quantity"])
     return C.cart_state(ev)
 
@@ -305,6 +311,7 @@ def price_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def screen_payments(spark: SparkSession, root: str, as_of: str = "2024-05-15") -> DataFrame:
+    """Card screening result of every order with the brand and the last four digits."""
     y, m = int(as_of[:4]), int(as_of[5:7])
     return C.screen_payments(read_table(spark, root, "checkout_orders", ["order_id", "credit_card"]), y, m)
 

@@ -19,6 +19,7 @@ VISIT_LINK = "https://shop.example.com/visit/"
 
 
 def sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The visit table."""
     return read_table(spark, root, "web_sessions")
 
 
@@ -42,6 +43,7 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFram
 
 
 def sample_sessions(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Repeatable hash sample of about ``fraction`` of the visits."""
     return hash_sample(read_table(spark, root, "web_sessions", ["visitId"]), "visitId", fraction, seed)
 
 
@@ -68,6 +70,7 @@ GROUP BY device.deviceCategory"""
 
 
 def most_viewed_visits(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The twenty visits with the most page views, with a link to each."""
     df = read_table(spark, root, "web_sessions", ["visitId", "visitStartTime", "totals"]).select(
         "visitId", "visitStartTime", F.col("totals.pageviews").alias("pageviews"))
     order = [F.col("pageviews").desc_nulls_last(), F.col("visitStartTime").asc(), F.col("visitId").asc()]
@@ -93,6 +96,7 @@ def flatten_features(df: DataFrame) -> DataFrame:
 
 
 def session_features(spark: SparkSession, root: str) -> DataFrame:
+    """Visit records flattened to model features with defaults and the purchase label."""
     return flatten_features(read_table(spark, root, "web_sessions", ["visitId", "date", "device", "geoNetwork", "totals"]))
 
 
@@ -207,6 +211,7 @@ def evaluate_purchase_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_predicted_countries(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten countries with the most predicted purchases among the scored visits."""
     scored = train_purchase_model(spark, root)
     agg = scored.groupBy("country").agg(F.sum("predicted_label").cast("long").alias("predicted_purchases"),
                                         F.count(F.lit(1)).alias("visits"))
