@@ -97,3 +97,40 @@ def test_card_encryption_round_trip(spark, sf, duck):
         assert len(r.card_enc) == len(plain[r.order_id].encode()) + 28
     dec = {r.order_id: r.card_number for r in K.decrypt_card_numbers(spark, sf).collect()}
     assert dec == plain
+
+
+def test_price_orders_exact_against_python(spark, sf, duck):
+    from decimal import Decimal
+    from fractions import Fraction
+    import math
+    rates = {c: Fraction(Decimal(r)) for c, r in duck.execute("SELECT currency_code, units_per_euro FROM currency_rates").fetchall()}
+    cat = {i: p for i, p in duck.execute("SELECT id, price_usd FROM product_catalog").fetchall()}
+
+    def conv(nanos, a, b):
+        e = Fraction(nanos) / rates[a]
+        e = math.floor(e + Fraction(1, 2))
+        return math.floor(e * rates[b])
+
+    exp = {}
+    seen = set()
+    for oid, uid, cur, items in duck.execute("SELECT order_id, user_id, user_currency, items FROM checkout_orders").fetchall():
+        if oid in seen:
+            continue
+        seen.add(oid)
+        n = sum((it["quantity"] or 0) for it in items)
+        ok = cur in rates
+        total = 0
+        for it in items:
+            p = cat.get(it["product_id"])
+            if p is None or p.get("currency_code") not in rates:
+                ok = False
+                continue
+            if ok:
+                total += conv(p["units"] * 10**9 + p["nanos"], p["currency_code"], cur) * (it["quantity"] or 0)
+        if ok:
+            ship = conv(8_990_000_000, "USD", cur)
+            exp[oid] = (n, Decimal(total) / 10**9, Decimal(ship) / 10**9, Decimal(total + ship) / 10**9, "ok")
+        else:
+            exp[oid] = (n, None, None, None, "failed")
+    got = {r.order_id: (r.n_items, r.items_total, r.shipping, r.total, r.status) for r in S.price_orders(spark, sf).collect()}
+    assert got == exp

@@ -275,29 +275,33 @@ SELECT category, currency_code, CAST(sum(CASE WHEN ok THEN CAST(u AS HUGEINT) *
 
 def price_orders(spark: SparkSession, root: str) -> DataFrame:
     """Price each order in the shopper's currency: converted unit prices times quantities
-    plus a flat converted shipping fee; orders that cannot be priced fail."""
+    plus a flat converted shipping fee; orders that cannot be priced fail.
+
+    Order fields ride along the exploded items and come back with the per-order
+    aggregate, so the orders are shuffled once (for de-duplication) and the lines
+    once (for the aggregate); rates are broadcast after their size check.
+    """
     o = _orders(spark, root, ["order_id", "user_id", "user_currency", "items"])
     cat = read_table(spark, root, "product_catalog", ["id", "price_usd"])
-    rates = _rates(spark, root)
-    dst = rates.select(F.col("currency_code").alias("user_currency"), F.col("rate_num").alias("__dn"), F.col("rate_den").alias("__dd"))
+    rates = C.bounded(_rates(spark, root), C.MAX_RATE_ROWS, "currency_rates")
+    dst = rates.select(F.col("currency_code").alias("__uc"), F.col("rate_num").alias("__dn"), F.col("rate_den").alias("__dd"))
     src = rates.select(F.col("currency_code").alias("__pc"), F.col("rate_num").alias("__sn"), F.col("rate_den").alias("__sd"))
     usd = rates.filter(F.col("currency_code") == "USD").select(F.col("rate_num").alias("__un"), F.col("rate_den").alias("__ud"))
-    lines = o.select("order_id", "user_currency", F.explode_outer("items").alias("it"))
-    lines = (lines.join(F.broadcast(dst), "user_currency", "left")
+    lines = o.select("order_id", "user_id", "user_currency", F.explode_outer("items").alias("it"))
+    lines = (lines.join(dst, F.col("user_currency") == F.col("__uc"), "left")
                   .join(cat, F.col("it.product_id") == cat.id, "left")
-                  .join(F.broadcast(src), F.col("price_usd.currency_code") == F.col("__pc"), "left"))
+                  .join(src, F.col("price_usd.currency_code") == F.col("__pc"), "left"))
     unit = C.convert_nanos(money.to_nanos(F.col("price_usd.units"), F.col("price_usd.nanos")),
                            F.col("__sn"), F.col("__sd"), F.col("__dn"), F.col("__dd"))
     amount = unit * F.col("it.quantity").cast("decimal(38,0)")
     item_bad = F.col("it").isNotNull() & (F.col("id").isNull() | F.col("price_usd").isNull() | F.col("__pc").isNull())
     agg = lines.groupBy("order_id").agg(
+        F.first("user_id").alias("user_id"), F.first("user_currency").alias("currency"),
+        F.first("__dn").alias("__dn"), F.first("__dd").alias("__dd"),
         F.sum(F.when(F.col("it").isNotNull(), amount)).alias("__items"),
         F.sum(F.coalesce(F.col("it.quantity"), F.lit(0)).cast("long")).alias("n_items"),
         F.max(item_bad.cast("int")).alias("__bad"))
-    j = (o.select("order_id", "user_id", F.col("user_currency").alias("currency"))
-          .join(agg, "order_id")
-          .join(F.broadcast(dst), F.col("currency") == F.col("user_currency"), "left")
-          .join(F.broadcast(usd), how="inner"))
+    j = agg.join(usd, how="inner")
     ship = C.convert_nanos(F.lit(SHIPPING_USD_NANOS).cast("decimal(38,0)"), F.col("__un"), F.col("__ud"),
                            F.col("__dn"), F.col("__dd"))
     failed = F.col("__dn").isNull() | (F.col("__bad") == 1)
