@@ -42,16 +42,14 @@ def test_matches_sql(spark, sf, duck, name, job, sql):
 
 def test_county_scorecard_grades(spark, sf):
     rows = C.county_scorecard(spark, sf).collect()
-    assert {r.indicator for r in rows} == {"declining_days", "hospital_mean_pct_change", "icu_share_2w"}
+    assert {r.indicator for r in rows} == {"declining_days", "hospital_mean_pct_change"}
     for r in rows:
         if r.value is None:
             assert r.grade is None
         elif r.indicator == "declining_days":
             assert r.grade == ("met" if r.value >= 14 else "failed")
-        elif r.indicator == "hospital_mean_pct_change":
-            assert r.grade == ("met" if r.value < 0.05 else "failed")
         else:
-            assert r.grade == ("exceeded" if r.value <= 0.1 else "met" if r.value <= 0.2 else "failed")
+            assert r.grade == ("met" if r.value < 0.05 else "failed")
 
 
 def test_interpolate_gaps_edge_cases(spark):

@@ -116,10 +116,11 @@ def predict_top_class(model: PipelineModel, docs: DataFrame) -> DataFrame:
 def train_mlp(df: DataFrame, label: str, features: Sequence[str], hidden: Sequence[int] = (32, 32),
               seed: int = 42, max_iter: int = 200):
     """Softmax network ``len(features)-hidden-2`` giving the probability of class 1;
-    features are scaled to unit range first."""
+    features are scaled to unit range first. Rows with a missing or NaN feature are
+    left out of training (see ``complete_rows``)."""
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.feature import MinMaxScaler
-    stages = [VectorAssembler(inputCols=list(features), outputCol="__raw", handleInvalid="keep"),
+    stages = [VectorAssembler(inputCols=list(features), outputCol="__raw", handleInvalid="skip"),
               MinMaxScaler(inputCol="__raw", outputCol="__features"),
               MultilayerPerceptronClassifier(featuresCol="__features", labelCol=label,
                                              layers=[len(features), *hidden, 2], seed=seed, maxIter=max_iter)]
@@ -152,3 +153,11 @@ def tune_regressor(train: DataFrame, evaluate: DataFrame, label: str, features:
                                                      **grid[best])]).fit(train.unionByName(evaluate))
     trials = [(i + 1, str(sorted(g.items())), float(scores[i]), i == best) for i, g in enumerate(grid)]
     return final, trials
+
+
+def complete_rows(df: DataFrame, features: Sequence[str]) -> Column:
+    """True where every feature is present and a number (not NaN)."""
+    ok = F.lit(True)
+    for c in features:
+        ok = ok & F.col(c).isNotNull() & ~F.isnan(F.col(c))
+    return ok

@@ -607,24 +607,23 @@ def regional_panel(spark: SparkSession, root: str) -> DataFrame:
 SCORECARD_RULES = [
     ("declining_days", "value >= 14", None),
     ("hospital_mean_pct_change", "value < 0.05", None),
-    ("icu_share_2w", "value <= 0.2", "value <= 0.1"),
 ]
 
 
 def county_scorecard(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
-    """Grade each county failed, met or exceeded on its declining case trend, its
-    hospital change and its pooled intensive-care share; a missing value gets no grade.
+    """Grade each county failed or met on its declining case trend (all fourteen
+    day-to-day changes down) and its hospital change (mean daily change below 5%);
+    a missing value gets no grade.
 
-    Testing and positivity indicators need testing counts, which the tables lack.
+    The testing and positivity rules (which can also be exceeded) need testing
+    counts, which the tables lack.
     """
     from tidepool.plans import hospital as H
     dec = declining_days(spark, root, as_of).select("fips", F.lit("declining_days").alias("indicator"),
                                                      F.col("declining_days").cast("double").alias("value"))
     hosp = H.hospital_pct_change(spark, root, as_of).select(
         "fips", F.lit("hospital_mean_pct_change").alias("indicator"), F.col("mean_pct_change").alias("value"))
-    icu = H.recent_weeks_icu_share(spark, root).select("fips", F.lit("icu_share_2w").alias("indicator"),
-                                                       F.col("share_2w").alias("value"))
-    values = dec.unionByName(hosp).unionByName(icu)
+    values = dec.unionByName(hosp)
     grade = F.lit(None).cast("string")
     for name, met, exceeded in reversed(SCORECARD_RULES):
         rule = F.when(F.col("value").isNull(), F.lit(None).cast("string"))
