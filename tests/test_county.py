@@ -32,6 +32,7 @@ CASES = [
     ("fill_county_names", C.fill_county_names, C.FILL_COUNTY_NAMES_SQL),
     ("regional_panel", C.regional_panel, C.REGIONAL_PANEL_SQL),
     ("lookback_summary", C.lookback_summary, C.LOOKBACK_SUMMARY_SQL),
+    ("week_over_week", C.week_over_week, C.WEEK_OVER_WEEK_SQL),
 ]
 
 

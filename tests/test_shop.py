@@ -134,3 +134,46 @@ def test_price_orders_exact_against_python(spark, sf, duck):
             exp[oid] = (n, None, None, None, "failed")
     got = {r.order_id: (r.n_items, r.items_total, r.shipping, r.total, r.status) for r in S.price_orders(spark, sf).collect()}
     assert got == exp
+
+
+def test_screen_payments_against_python(spark, sf, duck):
+    def luhn(d):
+        total = 0
+        for i, ch in enumerate(reversed(d)):
+            x = int(ch)
+            if i % 2 == 1:
+                x *= 2
+                if x > 9:
+                    x -= 9
+            total += x
+        return total % 10 == 0
+
+    def brand(d):
+        if not d.isdigit():
+            return None
+        n = len(d)
+        if d.startswith("4") and n == 16:
+            return "visa"
+        if (51 <= int(d[:2]) <= 55 or (len(d) >= 4 and 2221 <= int(d[:4]) <= 2720)) and n == 16:
+            return "mastercard"
+        if d[:2] in ("34", "37") and n == 15:
+            return "amex"
+        if (d.startswith("6011") or d[:2] == "65") and n == 16:
+            return "discover"
+        return None
+
+    exp = {}
+    for oid, cc in duck.execute("SELECT order_id, credit_card FROM checkout_orders").fetchall():
+        d = cc["credit_card_number"].replace(" ", "").replace("-", "")
+        b = brand(d)
+        if not d.isdigit() or b is None or not luhn(d):
+            res = "invalid_number"
+        elif b not in ("visa", "mastercard"):
+            res = "unaccepted_brand"
+        elif cc["credit_card_expiration_year"] * 12 + cc["credit_card_expiration_month"] < 2024 * 12 + 5:
+            res = "expired"
+        else:
+            res = "accepted"
+        exp[oid] = (b, d[-4:], res)
+    got = {r.order_id: (r.brand, r.last_four, r.result) for r in S.screen_payments(spark, sf).collect()}
+    assert got == exp

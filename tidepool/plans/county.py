@@ -676,3 +676,11 @@ a AS (SELECT fips, max(cases) FILTER (WHERE date = DATE '2021-03-01' - 31) AS ca
 b AS (SELECT *, cases_latest - cases_8d_ago AS weekly_increase,
         round_even((cases_latest - cases_8d_ago) * 100.0 / NULLIF(cases_8d_ago, 0) * 10, 0) / 10 AS weekly_pct_change FROM a)
 SELECT *, CASE WHEN weekly_increase IS NOT NULL THEN CAST(dense_rank() OVER (ORDER BY weekly_increase DESC) AS INTEGER) END AS increase_rank FROM b"""
+
+
+WEEK_OVER_WEEK_SQL = f"""WITH p AS ({COUNTY_INDICATOR_PANEL_SQL}),
+v AS (SELECT fips, max(daily_avg7) FILTER (WHERE date = DATE '2021-03-01' - 1) AS value_now,
+        max(daily_avg7) FILTER (WHERE date = DATE '2021-03-01' - 8) AS value_before FROM p GROUP BY fips)
+SELECT fips, value_now, value_before,
+  CASE WHEN value_now > 10 AND value_before > 10 THEN round_even((value_now - value_before) * 100 / value_before * 10, 0) / 10 END AS pct_change
+FROM v"""
