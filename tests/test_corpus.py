@@ -117,3 +117,12 @@ def test_classify_text_language(spark, sf, docs):
     assert right >= 0.9 * len(labelled)
     assert all(0.0 <= r.confidence <= 1.0 for r in out.values())
     assert len(out) == sum(1 for _, t, _ in docs if t is not None)
+
+
+def test_normalized_index_with_stems(spark):
+    from tidepool.operators.text import normalized_index
+    # Made-up sentences for the stemming test.
+    docs = spark.createDataFrame([(1, "Running runs: the RUN."), (2, None), (3, "a an")], "doc_id long, text string")
+    stems = spark.createDataFrame([("running", "run"), ("runs", "run")], "token string, stem string")
+    got = sorted(tuple(r) for r in normalized_index(docs, ("the", "a", "an"), stems).collect())
+    assert got == [("run", 1)]

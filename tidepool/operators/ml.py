@@ -103,14 +103,16 @@ def fit_text_classifier(train: DataFrame, text_col: str, label_col: str) -> Pipe
 
 
 def predict_top_class(model: PipelineModel, docs: DataFrame) -> DataFrame:
-    """The most probable class name and its probability for every row."""
+    """The most probable class name and its probability for every row, plus every
+    class with its probability; other columns pass through."""
     labels = model.stages[0].labels
     probs = vector_to_array(F.col("probability"))
     scored = model.transform(docs)
     best = F.array_position(probs, F.array_max(probs))
     names = F.array(*[F.lit(x) for x in labels])
+    per_class = F.arrays_zip(F.slice(names, 1, len(labels)).alias("label"), F.slice(probs, 1, len(labels)).alias("prob"))
     return scored.select("*", F.element_at(names, best.cast("int")).alias("predicted"),
-                        F.array_max(probs).alias("confidence"))
+                        F.array_max(probs).alias("confidence"), per_class.alias("class_probabilities"))
 
 
 def train_mlp(df: DataFrame, label: str, features: Sequence[str], hidden: Sequence[int] = (32, 32),

@@ -41,14 +41,19 @@ def search_all_terms(index: DataFrame, docs: DataFrame, queries: DataFrame) -> t
 
 def normalized_index(docs: DataFrame, stopwords: Sequence[str], stems: DataFrame | None = None) -> DataFrame:
     """Lower-case, strip '.', ',' and ':', split on white space, drop stopwords, then
-    replace tokens found in the (token, stem) table by their stem."""
+    replace tokens found in the (token, stem) table by their stem.
+
+    Each document's terms are made distinct inside its row; only when a stem table
+    can map two words to one stem is a (term, document) de-duplication shuffle needed.
+    """
     cleaned = F.regexp_replace(F.lower(F.col("text")), r"[.,:]", "")
     sw = F.array(*[F.lit(s) for s in stopwords])
     toks = F.filter(T.whitespace_tokens(cleaned), lambda t: ~F.array_contains(sw, t))
     terms = docs.select("doc_id", F.explode(F.array_distinct(toks)).alias("token"))
-    if stems is not None:
-        terms = (terms.join(stems.select("token", F.col("stem")), "token", "left")
-                      .select("doc_id", F.coalesce("stem", "token").alias("token")))
+    if stems is None or stems.isEmpty():
+        return terms.select(F.col("token").alias("term"), "doc_id")
+    terms = (terms.join(stems.select("token", F.col("stem")), "token", "left")
+                  .select("doc_id", F.coalesce("stem", "token").alias("token")))
     return terms.select(F.col("token").alias("term"), "doc_id").distinct()
 
 
