@@ -21,16 +21,42 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def table_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """(folder, file-name pattern) holding table ``name``.
+
+    A table is either one file ``<name>.parquet`` in ``root`` or a folder of that
+    name holding its part files; ``name`` may carry a '*' to take several files.
+    """
+    path = table_path(root, name)
+    if "*" not in name and _is_dir(spark, path):
+        return path, "*.parquet"
+    return root.rstrip("/"), f"{name}.parquet"
+
+
 def stream_table(spark: SparkSession, root: str, name: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of folder ``root`` as a stream with a declared schema.
 
-    The file source watches the folder and picks this table's files by name, so
-    new files that land there later are read by the next micro-batch.
+    The file source watches the table's folder and picks the table's files by
+    name, so files that land there later are read by the next micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    folder, pattern = table_files(spark, root, name)
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(folder)
+
+
+def read_table_files(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """Batch read of the same files ``stream_table`` watches."""
+    folder, pattern = table_files(spark, root, name)
+    return spark.read.schema(schema).option("pathGlobFilter", pattern).parquet(folder)
 
 
 def spread(df: DataFrame) -> DataFrame:
