@@ -444,7 +444,8 @@ def growth_days(spark: SparkSession, root: str, pct: float = 10.0) -> DataFrame:
     st = _state_totals(spark, root)
     prev = F.lag("cases").over(Window.partitionBy("state").orderBy("date"))
     g = st.withColumn("previous_cases", prev).filter(F.col("previous_cases") > 0)
-    g = g.withColumn("growth_pct", (F.col("cases") - F.col("previous_cases")) * 100.0 / F.col("previous_cases"))
+    g = g.withColumn("growth_pct", F.try_divide((F.col("cases") - F.col("previous_cases")) * 100.0,
+                                                F.col("previous_cases").cast("double")))
     return g.filter(F.col("growth_pct") > pct).select("state", "date", "previous_cases", "cases", "growth_pct")
 
 
@@ -497,7 +498,8 @@ def highest_fatality_states(spark: SparkSession, root: str, date: str = "2021-02
     panel = clean_panel(spark, root, ["date", "state", "fips", "cases", "deaths"])
     day = panel.filter(F.col("date") == F.lit(date).cast("date"))
     agg = day.groupBy("state").agg(F.sum("cases").alias("cases_sum"), F.sum("deaths").alias("deaths_sum"))
-    agg = agg.filter(F.col("cases_sum") > min_cases).withColumn("ratio", 100.0 * F.col("deaths_sum") / F.col("cases_sum"))
+    agg = agg.filter(F.col("cases_sum") > min_cases).withColumn(
+        "ratio", F.try_divide(100.0 * F.col("deaths_sum"), F.col("cases_sum").cast("double")))
     return agg.orderBy(F.col("ratio").desc_nulls_last(), F.col("state").asc()).limit(k)
 
 
