@@ -20,6 +20,7 @@ def catalog() -> dict[str, Job]:
         for name, fn in vars(mod).items():
             if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == mod.__name__:
                 code = getattr(fn, "__code__", None)
-                if code is not None and code.co_varnames[:2] == ("spark", "root"):
+                returns = getattr(fn, "__annotations__", {}).get("return")
+                if code is not None and code.co_varnames[:2] == ("spark", "root") and returns in ("DataFrame", DataFrame):
                     jobs[name] = fn
     return jobs
