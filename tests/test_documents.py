@@ -182,3 +182,27 @@ def test_patch_documents(spark):
     assert got == {"c1": (["a", "a", "b", "c"], 15, None), "c2": (["b", "c"], 5, None), "c3": (["a"], 1, None)}
     out = patch_documents(docs, F.lit(True), {"regions": ("array_remove", ["a"])})
     assert {r.path: r.regions for r in out.collect()} == {"c1": ["b"], "c2": None, "c3": []}
+
+
+def test_replay_with_one_hot_document(spark):
+    from pyspark.sql import functions as F
+    from tidepool.operators import documents as D
+    n = 30000
+    # One document takes a third of all changes: many increments and a few plain writes.
+    hot = spark.range(n).select(
+        (F.col("id") + 10).alias("change_id"), F.lit("cities/hot").alias("path"),
+        F.current_timestamp().alias("commit_time"), F.lit("update").alias("kind"),
+        F.when(F.col("id") == 20000, F.lit('{"population": 7, "name": "Hot"}'))
+         .otherwise(F.lit('{"population": {"__increment": 2}}')).alias("data"))
+    others = spark.range(2 * n).select(
+        (F.col("id") + 100000).alias("change_id"), F.concat(F.lit("cities/c"), F.col("id").cast("string")).alias("path"),
+        F.current_timestamp().alias("commit_time"), F.lit("set").alias("kind"), F.lit('{"population": 1}').alias("data"))
+    base = spark.createDataFrame([(1, "cities/hot", None, "set", '{"population": 100, "name": "Hot"}')],
+                                 "change_id long, path string, commit_time timestamp, kind string, data string")
+    changes = base.unionByName(hot).unionByName(others)
+    docs, fields = D.replay(changes)
+    got = D.typed_documents(docs, fields).filter("path = 'cities/hot'").first()
+    # The plain write at position 20000 resets the value; increments after it add 2 each.
+    assert got.population == 7 + 2 * (n - 20001)
+    assert got.last_change_id == n - 1 + 10
+    assert D.typed_documents(docs, fields).count() == 2 * n + 1

@@ -177,3 +177,26 @@ def test_screen_payments_against_python(spark, sf, duck):
         exp[oid] = (b, d[-4:], res)
     got = {r.order_id: (r.brand, r.last_four, r.result) for r in S.screen_payments(spark, sf).collect()}
     assert got == exp
+
+
+def test_cart_state_with_one_busy_shopper(spark):
+    from pyspark.sql import functions as F
+    from tidepool.operators.commerce import cart_state
+    n = 20000
+    # One shopper produces a third of the events; an 'empty' in the middle resets the cart.
+    busy = spark.range(n).select(
+        F.col("id").alias("event_id"), F.lit("busy").alias("user_id"),
+        F.timestamp_seconds(F.col("id")).alias("event_time"),
+        F.when(F.col("id") == n // 2, "empty").otherwise("add").alias("action"),
+        F.when(F.col("id") != n // 2, F.concat(F.lit("p"), (F.col("id") % 3).cast("string"))).alias("product_id"),
+        F.when(F.col("id") != n // 2, F.lit(1)).alias("quantity"))
+    rest = spark.range(2 * n).select(
+        (F.col("id") + n).alias("event_id"), F.concat(F.lit("u"), F.col("id").cast("string")).alias("user_id"),
+        F.timestamp_seconds(F.col("id")).alias("event_time"), F.lit("add").alias("action"),
+        F.lit("p0").alias("product_id"), F.lit(2).alias("quantity"))
+    ev = busy.unionByName(rest)
+    out = cart_state(ev)
+    got = {r.product_id: r.quantity for r in out.filter("user_id = 'busy'").collect()}
+    after = range(n // 2 + 1, n)
+    assert got == {f"p{k}": sum(1 for i in after if i % 3 == k) for k in range(3)}
+    assert out.filter("user_id <> 'busy'").count() == 2 * n
