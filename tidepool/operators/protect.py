@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
+
+from tidepool.sources.tables import path_has_data
 
 KEY_BYTES = 32
 
@@ -22,14 +24,6 @@ def _with_random_keys(batches):
         yield pdf
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(p) and len(fs.listStatus(p)) > 0)
-
-
 def make_row_keys(ids: DataFrame, id_col: str, path: str) -> DataFrame:
     """One random 256-bit key per distinct id, kept in the table at ``path``.
 
@@ -38,7 +32,7 @@ def make_row_keys(ids: DataFrame, id_col: str, path: str) -> DataFrame:
     """
     spark = ids.sparkSession
     wanted = ids.select(id_col).filter(F.col(id_col).isNotNull()).distinct()
-    if _table_exists(spark, path):
+    if path_has_data(spark, path):
         stored = spark.read.parquet(path)
         wanted = wanted.join(stored.select(id_col), id_col, "left_anti")
     schema = f"{id_col} string, key binary"

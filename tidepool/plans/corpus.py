@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tidepool.functions import text as T
 from tidepool.operators import text as X
 from tidepool.session import new_output_dir
-from tidepool.sources.tables import read_table, spread
+from tidepool.operators.ml import fit_text_classifier, predict_top_class
+from tidepool.sources.tables import path_has_data, read_table, spread
 
 # The keyword queries answered by the search job, as (query_id, text).
 SEARCH_QUERIES = [(1, "the"), (2, "river light"), (3, "Light  RIVER"), (4, ""), (5, "!!"), (6, "qqqzzz the")]
@@ -55,8 +56,7 @@ def update_search_index(spark: SparkSession, root: str, index_path: str | None =
     base = new_output_dir(spark, "search_update") if index_path is None or ledger_path is None else None
     index_path = index_path or f"{base}/index"
     ledger_path = ledger_path or f"{base}/ledger"
-    from tidepool.operators.protect import _table_exists
-    if not _table_exists(spark, ledger_path):
+    if not path_has_data(spark, ledger_path):
         read_table(spark, root, "labels", ["doc_id"]).write.mode("append").parquet(ledger_path)
     ledger = spark.read.parquet(ledger_path)
     docs = _docs(spark, root)
@@ -109,7 +109,6 @@ def encode_sequences(spark: SparkSession, root: str, length: int = 50, size: int
 def classify_text_language(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Learn the language of a document from its words and emit the top class with its
     probability for every document with text."""
-    from tidepool.operators.ml import fit_text_classifier, predict_top_class
     docs = _docs(spark, root, ("doc_id", "text", "lang")).filter(F.col("text").isNotNull())
     train = docs.filter(F.col("lang").isNotNull())
     model = fit_text_classifier(train, "text", "lang")

@@ -21,6 +21,14 @@ def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | N
     return df
 
 
+def path_has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and holds at least one entry (a table written before)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
+
+
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
