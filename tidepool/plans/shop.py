@@ -231,11 +231,13 @@ def _rates(spark: SparkSession, root: str) -> DataFrame:
 def convert_catalog_prices(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog product priced in every supported currency, exactly, through euros."""
     cat = read_table(spark, root, "product_catalog", ["id", "price_usd"]).filter(F.col("price_usd").isNotNull())
-    rates = _rates(spark, root)
+    # The rate table is broadcast to every task, so its size is checked first.
+    rates = C.bounded(_rates(spark, root), C.MAX_RATE_ROWS, "currency_rates")
     src = rates.select(F.col("currency_code").alias("__src"), F.col("rate_num").alias("__sn"), F.col("rate_den").alias("__sd"))
-    priced = cat.join(F.broadcast(src), F.col("price_usd.currency_code") == F.col("__src"))
-    dst = C.bounded(rates, C.MAX_RATE_ROWS, "currency_rates")
-    both = priced.join(dst, how="inner")
+    priced = cat.join(src, F.col("price_usd.currency_code") == F.col("__src"))
+    # Every product in every currency is the requested output; the currency side is
+    # the size-checked rate table, so each task pairs its products with that small list.
+    both = priced.join(rates, how="inner")
     nanos = C.convert_nanos(money.to_nanos(F.col("price_usd.units"), F.col("price_usd.nanos")),
                             F.col("__sn"), F.col("__sd"), F.col("rate_num"), F.col("rate_den"))
     out = both.select("id", "currency_code", nanos.alias("__n"))
