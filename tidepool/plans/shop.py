@@ -48,11 +48,17 @@ FROM o GROUP BY 1"""
 
 
 def top_products_by_quantity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ten products ordered in the largest quantity, each order counted once."""
+    """The ten products ordered in the largest quantity, each order counted once.
+
+    Lines are first summed per order and product, which reuses the partitioning by
+    order that removing repeated orders produced; one more shuffle by product then
+    gives the totals and the order counts without a distinct-count expansion.
+    """
     o = _orders(spark, root, ["order_id", "items"])
     lines = o.select("order_id", F.inline("items"))
-    agg = lines.groupBy("product_id").agg(F.sum("quantity").cast("long").alias("quantity"),
-                                          F.countDistinct("order_id").alias("n_orders"))
+    per_order = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("q"))
+    agg = per_order.groupBy("product_id").agg(F.sum("q").cast("long").alias("quantity"),
+                                              F.count(F.lit(1)).alias("n_orders"))
     return top_k(agg, [F.col("quantity").desc(), F.col("product_id").asc()], k)
 
 
