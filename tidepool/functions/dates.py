@@ -17,7 +17,3 @@ def sunday_week_start(d: Column | str) -> Column:
     """The Sunday on or before a date, so that weeks keep their year-end days together."""
     c = F.col(d) if isinstance(d, str) else d
     return F.date_sub(c, F.dayofweek(c) - 1)
-
-
-def days_between(later: Column, earlier: Column) -> Column:
-    return F.datediff(later, earlier)

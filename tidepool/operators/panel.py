@@ -113,12 +113,13 @@ def keep_active(df: DataFrame, keys: str | Sequence[str], as_of: str, max_lag_da
               .drop("__latest"))
 
 
-def dense_rank_desc(col: str, by: str | Sequence[str]) -> tuple[Column, Column]:
-    """Dense rank of ``col`` descending per group (null values get no rank) and the
-    group's largest rank."""
-    ranked = F.when(F.col(col).isNotNull(),
-                    F.dense_rank().over(Window.partitionBy(*_cols(by)).orderBy(F.col(col).desc())))
-    return ranked, F.max(ranked)
+def rank_by_date(df: DataFrame, col: str, by: str | Sequence[str] = "date", rank: str = "rank",
+                 max_rank: str = "max_rank") -> DataFrame:
+    """Dense rank of ``col`` descending within each ``by`` group (null values get no
+    rank), and the group's largest rank."""
+    w = Window.partitionBy(*_cols(by))
+    ranked = F.when(F.col(col).isNotNull(), F.dense_rank().over(w.orderBy(F.col(col).desc())))
+    return df.withColumn(rank, ranked.cast("int")).withColumn(max_rank, F.max(rank).over(w))
 
 
 def interpolate_gaps(df: DataFrame, keys: str | Sequence[str], cols: Sequence[str],

@@ -377,10 +377,7 @@ SELECT r.fips, r.date, r.rate, q.q25, q.q50, q.q75 FROM r LEFT JOIN q USING (dat
 
 def rank_counties_daily(spark: SparkSession, root: str) -> DataFrame:
     """Counties ranked each day by cases per 100,000 (dense, highest first) with the day's lowest rank."""
-    rated = _rated(spark, root)
-    rank, _ = P.dense_rank_desc("rate", "date")
-    ranked = rated.withColumn("rank", rank.cast("int"))
-    return ranked.withColumn("max_rank", F.max("rank").over(Window.partitionBy("date")))
+    return P.rank_by_date(_rated(spark, root), "rate")
 
 
 RANK_COUNTIES_DAILY_SQL = f"""WITH {CLEAN_PANEL_CTE},
@@ -598,9 +595,7 @@ def regional_panel(spark: SparkSession, root: str) -> DataFrame:
                     .withColumn("new_cases_avg7", P.rolling_mean("new_cases", "cbsacode")))
     q = (region.groupBy("date").agg(F.percentile(F.col("cases_per_100k"), [0.25, 0.5, 0.75]).alias("q"))
                .select("date", F.col("q")[0].alias("q25"), F.col("q")[1].alias("q50"), F.col("q")[2].alias("q75")))
-    rank, _ = P.dense_rank_desc("cases_per_100k", "date")
-    ranked = region.withColumn("rank", rank.cast("int"))
-    ranked = ranked.withColumn("max_rank", F.max("rank").over(Window.partitionBy("date")))
+    ranked = P.rank_by_date(region, "cases_per_100k")
     return ranked.join(q, "date", "left").select(
         "cbsacode", "date", "cbsatitle", "population", "n_counties", "cases", "deaths", "new_cases", "new_deaths",
         "cases_per_100k", "new_cases_avg7", "q25", "q50", "q75", "rank", "max_rank")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,11 +64,3 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder under the shared folder for one job run."""
     base = shared_dir(spark)
     return f"{base}/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    base = shared_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(base, "checkpoints"))
-    return base
