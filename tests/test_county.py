@@ -33,6 +33,7 @@ CASES = [
     ("regional_panel", C.regional_panel, C.REGIONAL_PANEL_SQL),
     ("lookback_summary", C.lookback_summary, C.LOOKBACK_SUMMARY_SQL),
     ("week_over_week", C.week_over_week, C.WEEK_OVER_WEEK_SQL),
+    ("national_daily_totals", C.national_daily_totals, C.NATIONAL_DAILY_TOTALS_SQL),
 ]
 
 

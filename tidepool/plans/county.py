@@ -681,3 +681,19 @@ v AS (SELECT fips, max(daily_avg7) FILTER (WHERE date = DATE '2021-03-01' - 1) A
 SELECT fips, value_now, value_before,
   CASE WHEN value_now > 10 AND value_before > 10 THEN round_even((value_now - value_before) * 100 / value_before * 10, 0) / 10 END AS pct_change
 FROM v"""
+
+
+def national_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: cumulative cases and deaths summed over the reporting counties (clean
+    panel, null deaths ignored), the number of reporting counties, and the day's new
+    cases against the previous reported date."""
+    panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
+    daily = panel.groupBy("date").agg(F.sum("cases").alias("cases"), F.sum("deaths").alias("deaths"),
+                                      F.count(F.lit(1)).alias("n_counties"))
+    # One row per date, so the whole series is small; the lag runs over it in one task.
+    return daily.withColumn("new_cases", F.col("cases") - F.lag("cases").over(Window.orderBy("date")))
+
+
+NATIONAL_DAILY_TOTALS_SQL = f"""WITH {CLEAN_PANEL_CTE},
+d AS (SELECT date, CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS n_counties FROM clean GROUP BY date)
+SELECT *, cases - lag(cases) OVER (ORDER BY date) AS new_cases FROM d"""
