@@ -206,3 +206,20 @@ def test_replay_with_one_hot_document(spark):
     assert got.population == 7 + 2 * (n - 20001)
     assert got.last_change_id == n - 1 + 10
     assert D.typed_documents(docs, fields).count() == 2 * n + 1
+
+
+def test_document_change_feed_over_several_micro_batches(spark, sf, changes, tmp_path):
+    import glob
+    import shutil
+    from tidepool.streaming.documents import EVENT_SCHEMA, run_change_events
+    df = spark.read.parquet(f"{sf}/doc_changes.parquet")
+    live = tmp_path / "live"
+    live.mkdir()
+    bounds = [(0, 700), (700, 1400), (1400, 10 ** 9)]
+    for i, (lo, hi) in enumerate(bounds):
+        df.filter(f"change_id > {lo} AND change_id <= {hi}").coalesce(1).write.parquet(str(tmp_path / f"p{i}"))
+        shutil.copy(glob.glob(str(tmp_path / f"p{i}" / "*.parquet"))[0], live / f"doc_changes-{i}.parquet")
+    run_change_events(spark, str(live), str(tmp_path / "out"), table="doc_changes*", max_files_per_trigger=1)
+    ev = spark.read.schema(EVENT_SCHEMA).parquet(str(tmp_path / "out" / "events"))
+    got = {tuple(r) for r in ev.filter("change_type <> 'created'").select("change_id", "path", "change_type", "population").collect()}
+    assert got == _feed(changes)
