@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidepool.operators import changes as M
@@ -35,7 +37,9 @@ def test_partitioned_write_replaces_only_written_days(spark, tmp_path):
     a = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "v int, day string")
     sinks.write_partitioned(a, path, "day")
     b = spark.createDataFrame([(3, "2024-01-02")], "v int, day string")
-    sinks.write_partitioned(b, path, "day")
+    with pytest.raises(Exception):
+        sinks.write_partitioned(b, path, "day")
+    sinks.write_partitioned(b, path, "day", replace_partitions=True)
     assert sorted((r.v, str(r.day)) for r in spark.read.parquet(path).collect()) == [(1, "2024-01-01"), (3, "2024-01-02")]
 
 

@@ -1,7 +1,7 @@
 """Command line: list the jobs, or run one over a table folder and write its result.
 
     python -m tidepool list
-    python -m tidepool run county_indicator_panel --tables /data/tables --out /data/out/panel
+    python -m tidepool run county_indicator_panel --tables /data/tables --out /data/out/panel [--replace]
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--master", default=None)
+    run.add_argument("--replace", action="store_true", help="replace an existing result at --out")
     args = p.parse_args(argv)
     jobs = catalog()
     if args.cmd == "list":
@@ -35,7 +36,7 @@ def main(argv: list[str] | None = None) -> int:
         return 2
     spark = get_session(args.master)
     df = jobs[args.job](spark, args.tables)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite" if args.replace else "errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.format(args.format).save(args.out)

@@ -20,7 +20,7 @@ def fit_linear(df: DataFrame, label: str, features: Sequence[str], path: str) ->
     lr = LinearRegression(featuresCol="features", labelCol=label, solver="normal", regParam=0.0,
                           elasticNetParam=0.0, standardization=False)
     model = Pipeline(stages=[assembler, lr]).fit(df)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     lrm = model.stages[-1]
     s = lrm.summary
     spark = df.sparkSession

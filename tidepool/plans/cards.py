@@ -33,7 +33,7 @@ def encrypt_card_numbers(spark: SparkSession, root: str, keys_path: str | None =
               .select("order_id", "user_id", F.col("credit_card.credit_card_number").alias("__card")))
     enc = protect.encrypt_column(orders, keys, "user_id", "__card", "order_id", "card_enc")
     path = out_dir or new_output_dir(spark, "encrypted_orders")
-    enc.select("order_id", "user_id", "card_enc").write.mode("overwrite").parquet(path)
+    enc.select("order_id", "user_id", "card_enc").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

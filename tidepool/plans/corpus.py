@@ -26,7 +26,7 @@ def _docs(spark: SparkSession, root: str, cols=("doc_id", "text")) -> DataFrame:
 def build_search_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Inverted index of the corpus, written as a table and read back."""
     path = out_dir or new_output_dir(spark, "search_index")
-    X.build_index(_docs(spark, root)).write.mode("overwrite").parquet(path)
+    X.build_index(_docs(spark, root)).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -41,7 +41,7 @@ def search_all_terms(spark: SparkSession, root: str, queries: Sequence[tuple[int
     index = X.build_index(docs)
     q = spark.createDataFrame(list(queries), "query_id int, text string")
     answers, rejected = X.search_all_terms(index, docs, q)
-    rejected.write.mode("overwrite").parquet(out_dir or new_output_dir(spark, "search_rejects"))
+    rejected.write.mode("errorifexists").parquet(out_dir or new_output_dir(spark, "search_rejects"))
     return answers
 
 
@@ -68,7 +68,7 @@ def update_search_index(spark: SparkSession, root: str, index_path: str | None =
     summary = batch.select("doc_id", F.size(F.array_distinct(T.letter_tokens(F.col("text")))).cast("long").alias("n"))
     summary = summary.select("doc_id", F.coalesce("n", F.lit(0).cast("long")).alias("n_tokens"))
     summary = summary.withColumn("has_text", F.col("n_tokens") > 0)
-    summary.write.mode("overwrite").parquet(f"{staged}_summary")
+    summary.write.mode("errorifexists").parquet(f"{staged}_summary")
     batch.select("doc_id").write.mode("append").parquet(ledger_path)
     return spark.read.parquet(f"{staged}_summary")
 
@@ -112,7 +112,7 @@ def classify_text_language(spark: SparkSession, root: str, model_dir: str | None
     docs = _docs(spark, root, ("doc_id", "text", "lang")).filter(F.col("text").isNotNull())
     train = docs.filter(F.col("lang").isNotNull())
     model = fit_text_classifier(train, "text", "lang")
-    model.write().overwrite().save(model_dir or new_output_dir(spark, "language_model"))
+    model.write().save(model_dir or new_output_dir(spark, "language_model"))
     return predict_top_class(model, docs).select("doc_id", "predicted", "confidence")
 
 

@@ -123,7 +123,7 @@ def encode_operating_systems(spark: SparkSession, root: str, report_dir: str | N
     df = read_table(spark, root, "web_sessions", ["visitId", "device"]).select(
         "visitId", F.col("device.operatingSystem").alias("operatingSystem"))
     enc, unknown = encode_categories(df, "operatingSystem", OS_VOCABULARY)
-    unknown.write.mode("overwrite").parquet(report_dir or new_output_dir(spark, "unknown_operating_systems"))
+    unknown.write.mode("errorifexists").parquet(report_dir or new_output_dir(spark, "unknown_operating_systems"))
     return enc.select("visitId", "os_id", "onehot")
 
 
@@ -198,7 +198,7 @@ def train_purchase_model(spark: SparkSession, root: str, model_dir: str | None =
     data = _model_input(visits).join(visits.select("visitId", "fullVisitorId"), "visitId")
     train = data.filter(F.col("date").between(*train_range)).cache()
     model = fit_purchase_model(train)
-    model.write().overwrite().save(model_dir or new_output_dir(spark, "purchase_model"))
+    model.write().save(model_dir or new_output_dir(spark, "purchase_model"))
     train.unpersist()
     scored = score_visits(model, data.filter(F.col("date").between(*score_range)))
     return scored.select("visitId", "fullVisitorId", "country", "label", "predicted_label", "purchase_probability")
@@ -252,7 +252,7 @@ def select_purchase_model(spark: SparkSession, root: str, model_dir: str | None
         auc = ml.binary_metrics(score_visits(model, valid)).select("roc_auc").first()[0]
         results.append((name, float(auc) if auc is not None else None))
     best = sorted(results, key=lambda r: (-(r[1] if r[1] is not None else -1.0), r[0]))[0][0]
-    models[best].write().overwrite().save(model_dir or new_output_dir(spark, "purchase_model_search"))
+    models[best].write().save(model_dir or new_output_dir(spark, "purchase_model_search"))
     train.unpersist()
     valid.unpersist()
     return spark.createDataFrame([(n, a, n == best) for n, a in results], "family string, val_auc double, chosen boolean")
