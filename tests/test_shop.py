@@ -18,6 +18,7 @@ CASES = [
     ("convert_catalog_prices", S.convert_catalog_prices, S.CONVERT_CATALOG_PRICES_SQL),
     ("catalog_value_by_category", S.catalog_value_by_category, S.CATALOG_VALUE_BY_CATEGORY_SQL),
     ("export_order_shards", S.export_order_shards, S.EXPORT_ORDER_SHARDS_SQL),
+    ("screen_payments", S.screen_payments, S.SCREEN_PAYMENTS_SQL),
 ]
 
 

@@ -345,3 +345,24 @@ def export_order_shards(spark: SparkSession, root: str, currency: str = "USD", o
 
 EXPORT_ORDER_SHARDS_SQL = """SELECT order_id, user_id, placed_at, user_currency, address.country AS country,
   CAST(coalesce(list_sum([coalesce(i.quantity, 0) FOR i IN items]), 0) AS BIGINT) AS n_items FROM checkout_orders WHERE user_currency = 'USD'"""
+
+
+SCREEN_PAYMENTS_SQL = r"""WITH o AS (SELECT * FROM checkout_orders QUALIFY row_number() OVER (PARTITION BY order_id) = 1),
+c AS (SELECT order_id, regexp_replace(credit_card.credit_card_number, '[ \-]', '', 'g') AS num,
+        credit_card.credit_card_expiration_year AS y, credit_card.credit_card_expiration_month AS m FROM o),
+b AS (SELECT *, regexp_full_match(num, '[0-9]+') AS digits,
+   CASE WHEN NOT regexp_full_match(num, '[0-9]+') THEN NULL
+        WHEN num LIKE '4%' AND length(num) = 16 THEN 'visa'
+        WHEN ((TRY_CAST(substr(num, 1, 2) AS INTEGER) BETWEEN 51 AND 55)
+              OR (TRY_CAST(substr(num, 1, 4) AS INTEGER) BETWEEN 2221 AND 2720)) AND length(num) = 16 THEN 'mastercard'
+        WHEN substr(num, 1, 2) IN ('34', '37') AND length(num) = 15 THEN 'amex'
+        WHEN (num LIKE '6011%' OR substr(num, 1, 2) = '65') AND length(num) = 16 THEN 'discover' END AS brand FROM c),
+l AS (SELECT *, CASE WHEN digits THEN list_sum(list_transform(range(length(num)), lambda i:
+          CASE WHEN i % 2 = 1 THEN (CASE WHEN TRY_CAST(substr(reverse(num), i + 1, 1) AS INTEGER) * 2 > 9
+                                         THEN TRY_CAST(substr(reverse(num), i + 1, 1) AS INTEGER) * 2 - 9
+                                         ELSE TRY_CAST(substr(reverse(num), i + 1, 1) AS INTEGER) * 2 END)
+               ELSE TRY_CAST(substr(reverse(num), i + 1, 1) AS INTEGER) END)) % 10 = 0 ELSE false END AS luhn FROM b)
+SELECT order_id, brand, right(num, 4) AS last_four,
+  CASE WHEN NOT digits OR brand IS NULL OR NOT luhn THEN 'invalid_number'
+       WHEN brand NOT IN ('visa', 'mastercard') THEN 'unaccepted_brand'
+       WHEN y * 12 + m < 2024 * 12 + 5 THEN 'expired' ELSE 'accepted' END AS result FROM l"""
