@@ -34,6 +34,7 @@ CASES = [
     ("lookback_summary", C.lookback_summary, C.LOOKBACK_SUMMARY_SQL),
     ("week_over_week", C.week_over_week, C.WEEK_OVER_WEEK_SQL),
     ("national_daily_totals", C.national_daily_totals, C.NATIONAL_DAILY_TOTALS_SQL),
+    ("county_scorecard", C.county_scorecard, C.COUNTY_SCORECARD_SQL),
 ]
 
 

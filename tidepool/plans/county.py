@@ -697,3 +697,11 @@ def national_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 NATIONAL_DAILY_TOTALS_SQL = f"""WITH {CLEAN_PANEL_CTE},
 d AS (SELECT date, CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths, count(*) AS n_counties FROM clean GROUP BY date)
 SELECT *, cases - lag(cases) OVER (ORDER BY date) AS new_cases FROM d"""
+
+
+COUNTY_SCORECARD_SQL = f"""WITH d AS ({DECLINING_DAYS_SQL}), h AS ({H.HOSPITAL_PCT_CHANGE_SQL})
+SELECT fips, 'declining_days' AS indicator, CAST(declining_days AS DOUBLE) AS value,
+  CASE WHEN declining_days >= 14 THEN 'met' ELSE 'failed' END AS grade FROM d
+UNION ALL
+SELECT fips, 'hospital_mean_pct_change', mean_pct_change,
+  CASE WHEN mean_pct_change IS NULL THEN NULL WHEN mean_pct_change < 0.05 THEN 'met' ELSE 'failed' END FROM h"""
