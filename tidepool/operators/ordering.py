@@ -6,23 +6,27 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidepool.session import shared_dir
 
-def global_running_sum(df: DataFrame, order: str, values: Sequence[str], partitions: int | None = None,
-                       exclusive: bool = True) -> DataFrame:
+
+def global_running_sum(df: DataFrame, order: str | Sequence[str], values: Sequence[str],
+                       partitions: int | None = None, exclusive: bool = True) -> DataFrame:
     """Add ``<v>_before`` (sum of ``v`` over all rows ordering strictly before, when
     ``exclusive``) for each value column, over the whole table.
 
-    A window without PARTITION BY would pull every row into one task. Instead the
-    rows are range-partitioned on ``order`` (the sampled bounds split hot ranges),
-    each partition takes a local running sum, and a table of one total per
-    partition, bounded by the partition count, supplies each partition's offset.
-    ``order`` must be unique per row (aggregate ties first).
+    A window without PARTITION BY would pull every row into one task. Instead the rows
+    are range-partitioned on ``order`` (sampled bounds split hot ranges) and written
+    once as a checkpoint, so that every later step sees the same partitions. Each
+    partition takes a local running sum, and a table of one total per partition,
+    bounded by the partition count, supplies each partition's offset. ``order`` must be
+    unique per row (aggregate ties first).
     """
     spark = df.sparkSession
+    shared_dir(spark)
+    keys = [order] if isinstance(order, str) else list(order)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, order).sortWithinPartitions(order)
-                .withColumn("__pid", F.spark_partition_id()))
-    frame = (Window.partitionBy("__pid").orderBy(order)
+    ranged = (df.repartitionByRange(n, *keys).withColumn("__pid", F.spark_partition_id()).checkpoint())
+    frame = (Window.partitionBy("__pid").orderBy(*keys)
              .rowsBetween(Window.unboundedPreceding, -1 if exclusive else 0))
     local = ranged.withColumns({f"__local_{v}": F.coalesce(F.sum(v).over(frame), F.lit(0)) for v in values})
     totals = ranged.groupBy("__pid").agg(*[F.sum(v).alias(f"__tot_{v}") for v in values])

@@ -45,17 +45,18 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster the setting must name storage every executor can reach. Only a
     local session without the setting gets a fresh folder of its own, which is
-    then recorded in the session so later calls agree.
+    then recorded as its checkpoint folder so later calls agree.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if path:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(path)
         return path.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     path = tempfile.mkdtemp(prefix="tidepool-")
-    spark.conf.set("spark.checkpoint.dir", path)
     spark.sparkContext.setCheckpointDir(path)
     return path
 
