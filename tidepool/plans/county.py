@@ -123,13 +123,13 @@ def week_over_week(spark: SparkSession, root: str, start: str = "2020-06-01", as
 
 def reopening_tiers(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
     """Case rate per 100,000 for each of the three weeks before ``as_of`` and its tier."""
-    panel = clean_panel(spark, root, ["date", "fips", "cases"], before=as_of)
+    panel = clean_panel(spark, root, ["date", "fips", "cases"])
     joined = join_validated(panel, crosswalk(spark, root, ["county_fips", "county_pop"]), "fips", "county_fips")
-    d = joined.withColumn("daily", P.daily_delta("cases", "fips"))
+    d = joined.filter(F.col("date") < F.lit(as_of).cast("date")).withColumn("daily", P.daily_delta("cases", "fips"))
     a = F.lit(as_of).cast("date")
     periods = F.array(*[F.struct(F.lit(p).alias("period"), F.date_sub(a, 7 * p).alias("period_start"))
                         for p in (1, 2, 3)])
-    counties = d.select("fips", "county_pop").distinct()
+    counties = joined.select("fips", "county_pop").distinct()
     grid = counties.select("fips", "county_pop", F.inline(periods))
     recent = d.filter(F.col("date") >= F.date_sub(a, 21)).select("fips", "date", "daily")
     agg = (grid.join(recent, (grid.fips == recent.fips) & (recent.date >= grid.period_start)
@@ -142,9 +142,8 @@ def reopening_tiers(spark: SparkSession, root: str, as_of: str = "2021-03-01") -
 
 
 REOPENING_TIERS_SQL = f"""WITH {CLEAN_PANEL_CTE},
-j AS (SELECT c.fips, c.date, c.cases, x.county_pop FROM clean c JOIN county_crosswalk x ON c.fips = x.county_fips
-      WHERE c.date < DATE '2021-03-01'),
-d AS (SELECT *, cases - lag(cases) OVER (PARTITION BY fips ORDER BY date) AS daily FROM j),
+j AS (SELECT c.fips, c.date, c.cases, x.county_pop FROM clean c JOIN county_crosswalk x ON c.fips = x.county_fips),
+d AS (SELECT *, cases - lag(cases) OVER (PARTITION BY fips ORDER BY date) AS daily FROM j WHERE date < DATE '2021-03-01'),
 g AS (SELECT DISTINCT fips, county_pop, p.period, DATE '2021-03-01' - CAST(7 * p.period AS INTEGER) AS period_start
       FROM j, (SELECT unnest([1, 2, 3]) AS period) p),
 a AS (SELECT g.fips, g.county_pop, g.period, g.period_start, avg(d.daily) AS m

@@ -1,9 +1,8 @@
 """Shop jobs over orders, carts, the catalog and currency rates.
 
 Money is exact: prices are whole nanos in scale-0 decimals and conversions go
-through euros with integral division. The catalog (400 rows) and the rate table
-(33 rows) are fixed-size dimensions; they are broadcast only after their row
-count is checked.
+through euros with integral division. Spark chooses how to join the catalog and the
+rate table from their sizes.
 """
 
 from __future__ import annotations
@@ -19,7 +18,6 @@ from tidepool.session import new_output_dir
 from tidepool.sources.sinks import export_csv_shards, read_csv_typed
 from tidepool.sources.tables import read_table
 
-MAX_CATALOG_ROWS = 1_000_000
 SHIPPING_USD_NANOS = 8_990_000_000  # flat shipping fee: 8.99 USD
 
 
@@ -175,14 +173,14 @@ def match_ads_with_fallback(spark: SparkSession, root: str) -> DataFrame:
         "user_id", "category", F.lit(None).cast("int").alias("slot"), "product_id")
     users = ev.select("user_id").distinct()
     lonely = users.join(context.select("user_id").distinct(), "user_id", "left_anti")
-    positions = C.catalog_positions(C.bounded(cat.select("id"), MAX_CATALOG_ROWS, "product_catalog"), F.col("id"))
+    positions = C.catalog_positions(cat.select("id"), F.col("id"))
     n = positions.agg(F.count(F.lit(1)).alias("__n"))
     picks = (lonely.select("user_id", F.explode(F.array(F.lit(1), F.lit(2))).alias("slot"))
                    .join(F.broadcast(n), how="inner")
                    .withColumn("__pos", F.pmod(F.conv(F.substring(F.md5(F.concat(F.col("user_id"), F.lit(":"),
                                                                                   F.col("slot").cast("string"))), 1, 8),
                                                        16, 10).cast("long"), F.col("__n"))))
-    fallback = picks.join(F.broadcast(positions), "__pos").select(
+    fallback = picks.join(positions, "__pos").select(
         "user_id", F.lit(None).cast("string").alias("category"), F.col("slot").cast("int"), F.col("id").alias("product_id"))
     return ads.unionByName(fallback)
 
@@ -216,7 +214,7 @@ def recommend_unseen(spark: SparkSession, root: str, k: int = 5, seed: int = 42)
     users = orders.select("user_id").distinct()
     n_seen = seen_known.groupBy("user_id").agg(F.count(F.lit(1)).alias("__seen"))
     order_key = F.md5(F.concat(F.col("id"), F.lit(f":{seed}")))
-    positions = C.catalog_positions(C.bounded(cat, MAX_CATALOG_ROWS, "product_catalog"), order_key)
+    positions = C.catalog_positions(cat, order_key)
     n = positions.agg(F.count(F.lit(1)).alias("__n"))
     offset = F.conv(F.substring(F.md5(F.concat(F.col("user_id"), F.lit(f":{seed}"))), 1, 8), 16, 10).cast("long")
     span = F.least(F.lit(k) + F.coalesce(F.col("__seen"), F.lit(0)), F.col("__n"))
@@ -224,7 +222,7 @@ def recommend_unseen(spark: SparkSession, root: str, k: int = 5, seed: int = 42)
                  .withColumn("__off", offset)
                  .select("user_id", "__n", "__off", F.explode(F.sequence(F.lit(0).cast("long"), span - 1)).alias("__i"))
                  .withColumn("__pos", F.pmod(F.col("__off") + F.col("__i"), F.col("__n"))))
-    picked = cand.join(F.broadcast(positions), "__pos").select("user_id", F.col("id").alias("product_id"), "__i")
+    picked = cand.join(positions, "__pos").select("user_id", F.col("id").alias("product_id"), "__i")
     unseen = picked.join(seen, ["user_id", "product_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy("__i")
     return unseen.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= k).select("user_id", "product_id")
@@ -237,12 +235,10 @@ def _rates(spark: SparkSession, root: str) -> DataFrame:
 def convert_catalog_prices(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog product priced in every supported currency, exactly, through euros."""
     cat = read_table(spark, root, "product_catalog", ["id", "price_usd"]).filter(F.col("price_usd").isNotNull())
-    # The rate table is broadcast to every task, so its size is checked first.
-    rates = C.bounded(_rates(spark, root), C.MAX_RATE_ROWS, "currency_rates")
+    rates = _rates(spark, root)
     src = rates.select(F.col("currency_code").alias("__src"), F.col("rate_num").alias("__sn"), F.col("rate_den").alias("__sd"))
     priced = cat.join(src, F.col("price_usd.currency_code") == F.col("__src"))
-    # Every product in every currency is the requested output; the currency side is
-    # the size-checked rate table, so each task pairs its products with that small list.
+    # Every product in every currency is the requested output.
     both = priced.join(rates, how="inner")
     nanos = C.convert_nanos(money.to_nanos(F.col("price_usd.units"), F.col("price_usd.nanos")),
                             F.col("__sn"), F.col("__sd"), F.col("rate_num"), F.col("rate_den"))
@@ -287,11 +283,12 @@ def price_orders(spark: SparkSession, root: str) -> DataFrame:
 
     Order fields ride along the exploded items and come back with the per-order
     aggregate, so the orders are shuffled once (for de-duplication) and the lines
-    once (for the aggregate); rates are broadcast after their size check.
+    once (for the aggregate). Without a rate for USD no shipping fee is known and every
+    order fails.
     """
     o = _orders(spark, root, ["order_id", "user_id", "user_currency", "items"])
     cat = read_table(spark, root, "product_catalog", ["id", "price_usd"])
-    rates = C.bounded(_rates(spark, root), C.MAX_RATE_ROWS, "currency_rates")
+    rates = _rates(spark, root)
     dst = rates.select(F.col("currency_code").alias("__uc"), F.col("rate_num").alias("__dn"), F.col("rate_den").alias("__dd"))
     src = rates.select(F.col("currency_code").alias("__pc"), F.col("rate_num").alias("__sn"), F.col("rate_den").alias("__sd"))
     usd = rates.filter(F.col("currency_code") == "USD").select(F.col("rate_num").alias("__un"), F.col("rate_den").alias("__ud"))
@@ -309,10 +306,10 @@ def price_orders(spark: SparkSession, root: str) -> DataFrame:
         F.sum(F.when(F.col("it").isNotNull(), amount)).alias("__items"),
         F.sum(F.coalesce(F.col("it.quantity"), F.lit(0)).cast("long")).alias("n_items"),
         F.max(item_bad.cast("int")).alias("__bad"))
-    j = agg.join(usd, how="inner")
+    j = agg.join(usd, F.lit(True), "left")
     ship = C.convert_nanos(F.lit(SHIPPING_USD_NANOS).cast("decimal(38,0)"), F.col("__un"), F.col("__ud"),
                            F.col("__dn"), F.col("__dd"))
-    failed = F.col("__dn").isNull() | (F.col("__bad") == 1)
+    failed = F.col("__dn").isNull() | F.col("__un").isNull() | (F.col("__bad") == 1)
     items_total = F.coalesce(F.col("__items"), F.lit(0).cast("decimal(38,0)"))
     return j.select(
         "order_id", "user_id", "currency", "n_items",
@@ -340,7 +337,7 @@ def export_order_shards(spark: SparkSession, root: str, currency: str = "USD", o
         _n_items().alias("n_items"))
     path = out_dir or new_output_dir(spark, "order_shards")
     export_csv_shards(rows, path, 2)
-    return read_csv_typed(spark, path, ORDER_EXPORT_SCHEMA)
+    return read_csv_typed(spark, path, ORDER_EXPORT_SCHEMA, exported=True)
 
 
 EXPORT_ORDER_SHARDS_SQL = """SELECT order_id, user_id, placed_at, user_currency, address.country AS country,

@@ -88,7 +88,7 @@ def change_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
             out.append((cid, path, "added", _population(doc), None))
         elif m0 and not m1:
             out.append((cid, path, "removed", _population(doc), None))
-        elif m0 and m1 and before != doc:
+        elif m0 and m1 and json.dumps(before, sort_keys=True) != json.dumps(doc, sort_keys=True):
             out.append((cid, path, "modified", _population(doc), None))
         if kind == "set" and before is None and _collection(path) == "cities":
             name = doc.get("name")
