@@ -9,7 +9,8 @@ from tidepool.session import get_session
 TABLES = ["region", "nation", "customer", "supplier", "part", "orders", "lineitem", "events", "documents",
           "embeddings", "pages", "benchmark", "labels", "conversations", "review_messages", "county_daily",
           "county_crosswalk", "hospital_daily", "loan_ledger", "product_catalog", "currency_rates",
-          "cart_events", "checkout_orders", "game_scores", "doc_changes", "web_sessions"]
+          "cart_events", "checkout_orders", "game_scores", "doc_changes", "web_sessions",
+          "county_tests", "posts", "access_policies", "face_annotations"]
 
 
 def data_root(scale: str) -> str:

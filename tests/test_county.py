@@ -45,13 +45,14 @@ def test_matches_sql(spark, sf, duck, name, job, sql):
 
 def test_county_scorecard_grades(spark, sf):
     rows = C.county_scorecard(spark, sf).collect()
-    assert {r.indicator for r in rows} == {"declining_days", "hospital_mean_pct_change"}
+    assert {r.indicator for r in rows} == set(C.SCORECARD_RULES)
+    assert len(rows) == 7 * len({r.fips for r in rows})
+    assert {r.grade for r in rows} == {"", "failed", "met", "exceeded"}
     for r in rows:
-        if r.value is None:
-            assert r.grade is None
-        elif r.indicator == "declining_days":
+        assert (r.value is None) == (r.grade == "")
+        if r.value is not None and r.indicator in ("cases", "deaths"):
             assert r.grade == ("met" if r.value >= 14 else "failed")
-        else:
+        elif r.value is not None and r.indicator in ("hospital", "icu"):
             assert r.grade == ("met" if r.value < 0.05 else "failed")
 
 

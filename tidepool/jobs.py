@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.plans import annotate, cards, corpus, county, documents, hospital, loans, reviews, scores, shop, visits
+from tidepool.plans import annotate, cards, corpus, county, documents, hospital, loans, records, reviews, scores, shop, visits
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [county, hospital, loans, visits, scores, shop, cards, documents, corpus, reviews, annotate]
+_MODULES = [county, hospital, loans, visits, scores, shop, cards, documents, corpus, reviews, annotate, records]
 
 
 def catalog() -> dict[str, Job]:

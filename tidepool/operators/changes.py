@@ -138,17 +138,23 @@ def copy_families(src: DataFrame, dst: DataFrame, families: Sequence[str], ts) -
     return kept.unionByName(copied.select(*dst.columns))
 
 
-def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], mode: str = "replace") -> DataFrame:
+def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], mode: str = "replace",
+           action: str | None = None) -> DataFrame:
     """Write ``rows`` into ``target`` by key.
 
     'replace': a matched row is replaced and a new key is inserted. 'merge': only the
     non-null fields of ``rows`` overwrite the target's, new keys are inserted.
     'update': matched rows change as in 'merge', new keys are dropped.
+
+    ``rows`` that repeat a key are refused: the job that reads the result fails. With
+    ``action``, that column tells 'updated', 'created' and 'kept' rows apart.
     """
     keys = list(key)
     values = [c for c in target.columns if c not in keys]
     r = rows.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in values if c in rows.columns],
-                    F.lit(True).alias("__in_rows"))
+                    F.when(F.count("*").over(Window.partitionBy(*keys)) == 1, F.lit(True))
+                    .otherwise(F.raise_error(F.lit("a key is repeated in the rows to upsert")).cast("boolean"))
+                    .alias("__in_rows"))
     t = target.withColumn("__in_target", F.lit(True))
     j = t.join(r, keys, "full")
     out = []
@@ -164,4 +170,12 @@ def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], mode: str = "
         res = res.filter(F.col("__in_target").isNotNull())
     elif mode not in ("replace", "merge"):
         raise ValueError(f"unknown mode {mode!r}")
+    if action:
+        res = res.withColumn(action, F.when(F.col("__in_rows").isNull(), "kept")
+                             .when(F.col("__in_target").isNull(), "created").otherwise("updated"))
     return res.drop("__in_target", "__in_rows")
+
+
+def delete_keys(df: DataFrame, keys: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Delete every row whose key is listed in ``keys``; null keys match nothing and stay."""
+    return df.join(keys.select(*key).distinct(), list(key), "left_anti").select(*df.columns)

@@ -23,8 +23,13 @@ def bindings_for_role(policies: DataFrame, role: str, id_col: str = "project",
     ``role``, one row per bound member."""
     schema = "struct<bindings: array<struct<role: string, members: array<string>>>>"
     parsed = policies.select(id_col, F.from_json(F.col(policy_col), schema).alias("p"))
-    b = parsed.select(id_col, F.explode_outer("p.bindings").alias("b")).filter(F.col("b.role") == role)
-    return b.select(id_col, F.col("b.role").alias("role"), F.explode("b.members").alias("member"))
+    return role_members(parsed.select(id_col, "p.bindings"), role, [id_col])
+
+
+def role_members(policies: DataFrame, role: str, ids: Sequence[str], bindings: str = "bindings") -> DataFrame:
+    """The ``ids`` of policies with a binding of ``role``, one row per non-null member of each such binding."""
+    bound = policies.select(*ids, F.explode(bindings).alias("b")).filter(F.col("b.role") == role)
+    return bound.select(*ids, F.col("b.role").alias("role"), F.explode("b.members").alias("member")).filter("member IS NOT NULL")
 
 
 def tally_likelihoods(annotations: DataFrame, key: str, attributes: Sequence[str],

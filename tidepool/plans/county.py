@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from tidepool.functions.numeric import round_half_even
+from tidepool.functions.dates import sunday_week_start
+from tidepool.functions.numeric import round_half_even, safe_ratio
 from tidepool.operators import panel as P
 from tidepool.operators.joins import join_validated, update_from
 from tidepool.operators.ordering import global_dense_rank
@@ -155,11 +156,11 @@ SELECT fips, period, CAST(period_start AS DATE) AS period_start, case_rate,
        WHEN case_rate <= 7 THEN 3 ELSE 4 END AS tier FROM r"""
 
 
-def declining_days(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
-    """How many of the last fourteen day-to-day changes in the 7-day mean of new cases fell."""
-    panel = clean_panel(spark, root, ["date", "fips", "cases"], before=as_of)
+def declining_days(spark: SparkSession, root: str, as_of: str = "2021-03-01", measure: str = "cases") -> DataFrame:
+    """How many of the last fourteen day-to-day changes in the 7-day mean of new cases (or deaths) fell."""
+    panel = clean_panel(spark, root, ["date", "fips", measure], before=as_of)
     a = F.lit(as_of).cast("date")
-    d = (panel.withColumn("daily", P.daily_delta("cases", "fips"))
+    d = (panel.withColumn("daily", P.daily_delta(measure, "fips"))
               .withColumn("avg7", P.rolling_mean("daily", "fips"))
               .filter(F.col("date") >= F.date_sub(a, 15)))
     ch = d.withColumn("change", F.col("avg7") - F.lag("avg7").over(P.entity_window("fips")))
@@ -600,34 +601,82 @@ def regional_panel(spark: SparkSession, root: str) -> DataFrame:
         "cases_per_100k", "new_cases_avg7", "q25", "q50", "q75", "rank", "max_rank")
 
 
-# Scorecard rules: (indicator, met when, exceeded when), as fixed thresholds.
-SCORECARD_RULES = [
-    ("declining_days", "value >= 14", None),
-    ("hospital_mean_pct_change", "value < 0.05", None),
-]
+# Scorecard rules: when each indicator is exceeded and when it is met; otherwise it is failed.
+SCORECARD_RULES = {
+    "cases": ("false", "value >= 14"),
+    "deaths": ("false", "value >= 14"),
+    "tests": ("value >= 50", "value >= 45"),
+    "positivity": ("value < 0.04", "value <= 0.08"),
+    "positivity_2w": ("false", "value <= 0.05"),
+    "hospital": ("false", "value < 0.05"),
+    "icu": ("false", "value < 0.05"),
+}
+
+
+def weekly_positivity(tests: DataFrame) -> DataFrame:
+    """Per county, share of positive tests in its latest complete week (Sunday to Saturday,
+    tests known on all seven days), and in that week and the one before if it is complete."""
+    weeks = (tests.groupBy("fips", sunday_week_start("date").alias("week"))
+             .agg(F.count("tests").alias("days"), F.sum("tests").alias("t"), F.sum("positives").alias("p")).filter("days = 7"))
+    recent = (weeks.withColumn("latest", F.max("week").over(Window.partitionBy("fips")))
+              .filter(F.col("week") >= F.date_sub("latest", 7)))
+    last = lambda c: F.sum(F.when(F.col("week") == F.col("latest"), F.col(c)))
+    return recent.groupBy("fips").agg(
+        round_half_even(safe_ratio(last("p"), last("t")), 2).alias("positivity"),
+        round_half_even(safe_ratio(F.sum("p"), F.sum("t")), 2).alias("positivity_2w"))
+
+
+def clean_tests(spark: SparkSession, root: str, before: str) -> DataFrame:
+    """Daily tests and positives per county before a date, repeated days merged by maximum."""
+    raw = read_table(spark, root, "county_tests", ["fips", "date", "tests", "positives"])
+    return P.resolve_duplicates(raw.filter(F.col("fips").isNotNull() & (F.col("date") < F.lit(before).cast("date"))), ["fips", "date"])
 
 
 def county_scorecard(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
-    """Grade each county failed or met on its declining case trend (all fourteen
-    day-to-day changes down) and its hospital change (mean daily change below 5%);
-    a missing value gets no grade.
+    """Grade each county failed, met or exceeded on seven indicators, by ``SCORECARD_RULES``.
 
-    The testing and positivity rules (which can also be exceeded) need testing
-    counts, which the tables lack.
+    Indicators: declining days of cases and deaths, tests three days before ``as_of`` per
+    30,000 residents, share of positive tests in the latest week and two weeks, and the
+    mean daily change in hospital and intensive-care patients. A value that can't be
+    computed is null and its grade empty.
+    """
+    tests = clean_tests(spark, root, as_of)
+    day = tests.filter(F.col("date") == F.date_sub(F.lit(as_of).cast("date"), 3)).join(
+        crosswalk(spark, root, ["county_fips", "county_pop"]), F.col("fips") == F.col("county_fips"))
+    wide = read_table(spark, root, "county_daily", ["fips"]).na.drop().distinct()
+    for part in (
+            declining_days(spark, root, as_of).select("fips", F.col("declining_days").alias("cases")),
+            declining_days(spark, root, as_of, "deaths").select("fips", F.col("declining_days").alias("deaths")),
+            day.select("fips", P.per_capita("tests", "county_pop", 30_000.0).alias("tests")),
+            weekly_positivity(tests),
+            H.hospital_pct_change(spark, root, as_of).select("fips", F.col("mean_pct_change").alias("hospital")),
+            H.hospital_pct_change(spark, root, as_of, measure="icu_covid").select("fips", F.col("mean_pct_change").alias("icu"))):
+        wide = wide.join(part, "fips", "left")
+    names = list(SCORECARD_RULES)
+    values = wide.select("fips", *[F.col(n).cast("double").alias(n) for n in names]).unpivot("fips", names, "indicator", "value")
+    rules = [f"WHEN indicator = '{n}' AND {rule} THEN '{grade}'" for n, pair in SCORECARD_RULES.items()
+             for rule, grade in zip(pair, ("exceeded", "met"))]
+    return values.withColumn("grade", F.expr(f"CASE WHEN value IS NULL THEN '' {' '.join(rules)} ELSE 'failed' END"))
+
+
+def reopening_status(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
+    """Weekly case rate, test rate and positivity of every county, the tier of cases and
+    of positivity, and the stricter of both.
+
+    Test results arrive late, so the latest week has neither test rate nor positivity.
     """
-    dec = declining_days(spark, root, as_of).select("fips", F.lit("declining_days").alias("indicator"),
-                                                     F.col("declining_days").cast("double").alias("value"))
-    hosp = H.hospital_pct_change(spark, root, as_of).select(
-        "fips", F.lit("hospital_mean_pct_change").alias("indicator"), F.col("mean_pct_change").alias("value"))
-    values = dec.unionByName(hosp)
-    grade = F.lit(None).cast("string")
-    for name, met, exceeded in reversed(SCORECARD_RULES):
-        rule = F.when(F.col("value").isNull(), F.lit(None).cast("string"))
-        if exceeded:
-            rule = rule.when(F.expr(exceeded), "exceeded")
-        rule = rule.when(F.expr(met), "met").otherwise("failed")
-        grade = F.when(F.col("indicator") == name, rule).otherwise(grade)
-    return values.withColumn("grade", grade)
+    cases = reopening_tiers(spark, root, as_of).withColumnRenamed("tier", "case_tier")
+    ago = F.datediff(F.lit(as_of).cast("date"), F.col("date"))
+    weeks = (clean_tests(spark, root, as_of).filter(ago.between(8, 21))
+             .groupBy("fips", F.ceil(ago / 7).cast("int").alias("period"))
+             .agg(F.avg("tests").alias("daily"), F.sum("tests").alias("t"), F.sum("positives").alias("p"))
+             .join(crosswalk(spark, root, ["county_fips", "county_pop"]), F.col("fips") == F.col("county_fips")))
+    rates = weeks.select("fips", "period", round_half_even(P.per_capita("daily", "county_pop"), 2).alias("test_rate"),
+                         round_half_even(safe_ratio(F.col("p"), F.col("t")), 3).alias("positivity"))
+    test_tier = P.assign_tier(F.col("positivity"), (0.02, 0.05, 0.08))
+    return cases.join(rates, ["fips", "period"], "left").select(
+        "fips", "period", "period_start", "case_rate", "test_rate", "positivity", "case_tier",
+        test_tier.alias("test_tier"), F.greatest("case_tier", test_tier).alias("overall_tier"))
 
 
 REGIONAL_PANEL_SQL = f"""WITH f AS ({FILL_CASE_GAPS_SQL}),
@@ -698,9 +747,38 @@ d AS (SELECT date, CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGI
 SELECT *, cases - lag(cases) OVER (ORDER BY date) AS new_cases FROM d"""
 
 
-COUNTY_SCORECARD_SQL = f"""WITH d AS ({DECLINING_DAYS_SQL}), h AS ({H.HOSPITAL_PCT_CHANGE_SQL})
-SELECT fips, 'declining_days' AS indicator, CAST(declining_days AS DOUBLE) AS value,
-  CASE WHEN declining_days >= 14 THEN 'met' ELSE 'failed' END AS grade FROM d
-UNION ALL
-SELECT fips, 'hospital_mean_pct_change', mean_pct_change,
-  CASE WHEN mean_pct_change IS NULL THEN NULL WHEN mean_pct_change < 0.05 THEN 'met' ELSE 'failed' END FROM h"""
+CLEAN_TESTS_CTE = """tested AS (SELECT fips, date, max(tests) AS tests, max(positives) AS positives
+  FROM county_tests WHERE fips IS NOT NULL AND date < DATE '2021-03-01' GROUP BY fips, date)"""
+
+COUNTY_SCORECARD_SQL = f"""WITH {CLEAN_TESTS_CTE}, cd AS ({DECLINING_DAYS_SQL}),
+dd AS ({DECLINING_DAYS_SQL.replace("cases - lag(cases)", "deaths - lag(deaths)")}),
+h AS ({H.HOSPITAL_PCT_CHANGE_SQL}),
+i AS ({H.HOSPITAL_PCT_CHANGE_SQL.replace("m.hospitalized_covid", "m.icu_covid").replace("p.hospitalized_covid", "p.icu_covid")}),
+w AS (SELECT fips, date - CAST(dayofweek(date) AS INTEGER) AS week, sum(tests) AS t, sum(positives) AS p
+      FROM tested GROUP BY ALL HAVING count(tests) = 7),
+l AS (SELECT fips, max(week) AS week FROM w GROUP BY fips),
+s AS (SELECT l.fips, a.p / nullif(a.t, 0) AS one, (a.p + coalesce(b.p, 0)) / nullif(a.t + coalesce(b.t, 0), 0) AS two
+      FROM l JOIN w a ON a.fips = l.fips AND a.week = l.week LEFT JOIN w b ON b.fips = l.fips AND b.week = l.week - 7),
+v AS (SELECT f.fips, CAST(cd.declining_days AS DOUBLE) AS cases, CAST(dd.declining_days AS DOUBLE) AS deaths,
+        t.tests * 30000.0 / x.county_pop AS tests, round_even(s.one * 100, 0) / 100 AS positivity,
+        round_even(s.two * 100, 0) / 100 AS positivity_2w, h.mean_pct_change AS hospital, i.mean_pct_change AS icu
+      FROM (SELECT DISTINCT fips FROM county_daily WHERE fips IS NOT NULL) f LEFT JOIN cd USING (fips) LEFT JOIN dd USING (fips)
+      LEFT JOIN tested t ON t.fips = f.fips AND t.date = DATE '2021-02-26' LEFT JOIN county_crosswalk x ON x.county_fips = f.fips
+      LEFT JOIN s ON s.fips = f.fips LEFT JOIN h ON h.fips = f.fips LEFT JOIN i ON i.fips = f.fips),
+u AS (SELECT * FROM v UNPIVOT INCLUDE NULLS (value FOR indicator IN (cases, deaths, tests, positivity, positivity_2w, hospital, icu)))
+SELECT fips, indicator, value, CASE WHEN value IS NULL THEN ''
+  WHEN indicator IN ('cases', 'deaths') THEN if(value >= 14, 'met', 'failed')
+  WHEN indicator = 'tests' THEN CASE WHEN value < 45 THEN 'failed' WHEN value < 50 THEN 'met' ELSE 'exceeded' END
+  WHEN indicator = 'positivity' THEN CASE WHEN value < 0.04 THEN 'exceeded' WHEN value <= 0.08 THEN 'met' ELSE 'failed' END
+  WHEN indicator = 'positivity_2w' THEN if(value <= 0.05, 'met', 'failed')
+  ELSE if(value < 0.05, 'met', 'failed') END AS grade FROM u"""
+
+REOPENING_STATUS_SQL = f"""WITH {CLEAN_TESTS_CTE}, c AS ({REOPENING_TIERS_SQL}),
+w AS (SELECT c.fips, c.period, avg(t.tests) AS daily, sum(t.tests) AS t, sum(t.positives) AS p
+      FROM c JOIN tested t ON t.fips = c.fips AND t.date BETWEEN c.period_start AND c.period_start + 6 WHERE c.period > 1 GROUP BY ALL),
+r AS (SELECT w.fips, w.period, round_even(daily * 100000.0 / county_pop * 100, 0) / 100 AS test_rate,
+        round_even(p / nullif(t, 0) * 1000, 0) / 1000 AS positivity FROM w JOIN county_crosswalk x ON w.fips = x.county_fips),
+q AS (SELECT *, CASE WHEN positivity IS NULL THEN NULL WHEN positivity < 0.02 THEN 1 WHEN positivity < 0.05 THEN 2
+        WHEN positivity <= 0.08 THEN 3 ELSE 4 END AS test_tier FROM r)
+SELECT c.fips, c.period, c.period_start, c.case_rate, q.test_rate, q.positivity, c.tier AS case_tier, q.test_tier,
+  greatest(c.tier, q.test_tier) AS overall_tier FROM c LEFT JOIN q ON q.fips = c.fips AND q.period = c.period"""

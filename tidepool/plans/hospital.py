@@ -102,18 +102,19 @@ FROM l JOIN wk a ON a.fips = l.fips AND a.week_start = l.latest_week
 LEFT JOIN wk b ON b.fips = l.fips AND b.week_start = l.latest_week - 7"""
 
 
-def hospital_pct_change(spark: SparkSession, root: str, as_of: str = "2021-03-01", days: int = 8) -> DataFrame:
-    """Mean daily relative change in hospitalized patients over the latest ``days`` days,
+def hospital_pct_change(spark: SparkSession, root: str, as_of: str = "2021-03-01", days: int = 8,
+                        measure: str = "hospitalized_covid") -> DataFrame:
+    """Mean daily relative change in hospitalized patients (or another measure) over the latest ``days`` days,
     ending the day before ``as_of``, or a day earlier when the feed is one day late."""
-    m = merged_hospital(spark, root, ["hospitalized_covid"])
+    m = merged_hospital(spark, root, [measure])
     a = F.lit(as_of).cast("date")
-    prev = F.max("hospitalized_covid").over(
+    prev = F.max(measure).over(
         Window.partitionBy("fips").orderBy(F.unix_date("date")).rangeBetween(-1, -1))
     latest = F.max("date").over(Window.partitionBy("fips"))
     df = m.withColumn("h_prev", prev).withColumn("latest", latest)
     end = (F.when(F.col("latest") >= F.date_sub(a, 1), F.date_sub(a, 1))
             .when(F.col("latest") == F.date_sub(a, 2), F.date_sub(a, 2)))
-    change = F.try_divide(F.col("hospitalized_covid") - F.col("h_prev"),
+    change = F.try_divide(F.col(measure) - F.col("h_prev"),
                           F.when(F.col("h_prev") != 0, F.col("h_prev")))
     df = df.withColumn("end_date", end)
     in_range = (F.col("date") >= F.date_sub("end_date", days - 1)) & (F.col("date") <= F.col("end_date"))
