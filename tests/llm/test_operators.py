@@ -165,6 +165,12 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert {r["doc_id"] for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()} == {0, 1, 2, 3}
 
 
+def test_copies_with_blank_lines_go_whole(spark):
+    text = f"{prose(1, 30)}\n\n{prose(2, 30)}\n \t\r\n{prose(3, 30)}\n"
+    docs = table(spark, [text, text, text, "\n\n"])
+    assert {r["doc_id"] for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()} == {0, 3}
+
+
 def test_targets_are_shared_by_weight(spark):
     sizes = [("a", 100), ("b", 1000), ("c", 5000), ("d", 10), (None, 700)]
     got = {r["source"]: r["target"] for r in mixing.source_targets(
