@@ -161,8 +161,13 @@ def test_repeated_and_similar_lines_stay_once(spark):
     texts = [f"{a}\n{b}", f"own line of text number one\n{a}\nshort", b.replace(WORDS[0], WORDS[0] + "x", 1) + "\n\nshort", None, a]
     docs = table(spark, texts)
     got = {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()}
-    assert got == {0: texts[0], 1: "own line of text number one\nshort", 2: "\nshort", 3: None, 4: ""}
-    assert {r["doc_id"] for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()} == {0, 1, 2, 3}
+    assert got == {0: texts[0], 1: "own line of text number one\nshort", 2: "", 3: None, 4: ""}
+    assert {r["doc_id"] for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()} == {0, 1, 3}
+
+
+def test_short_copies_go_and_short_variants_stay(spark):
+    docs = table(spark, ["Part 1\nPart 2", "Part 2\n\nPart 3\nPart 1"])
+    assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()} == {0: "Part 1\nPart 2", 1: "\nPart 3"}
 
 
 def test_copies_with_blank_lines_go_whole(spark):
