@@ -165,6 +165,20 @@ def test_repeated_and_similar_lines_stay_once(spark):
     assert {r["doc_id"] for r in line_dedup.drop_repeated_lines(spark, docs, "").collect()} == {0, 1, 3}
 
 
+def one_letter_off(line, at):
+    """``line`` with the first letter from ``at`` on replaced: text made up to be a faulty copy."""
+    at = next(i for i in range(at, len(line)) if line[i].isalpha())
+    return line[:at] + "q" + line[at + 1:]
+
+
+def test_similar_lines_of_one_template_all_meet(spark):
+    rng = random.Random(5)
+    own = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(5))
+    lines = [" ".join([prose(1, 34), *(own() for _ in range(8))]) for _ in range(150)]
+    docs = table(spark, ["\n".join(lines), "\n".join(one_letter_off(x, len(x) - 20) for x in lines)])
+    assert {r["doc_id"]: r["__dropped"] for r in line_dedup.without_repeats(docs).collect()} == {0: 0, 1: 150}
+
+
 def test_short_copies_go_and_short_variants_stay(spark):
     docs = table(spark, ["Part 1\nPart 2", "Part 2\n\nPart 3\nPart 1"])
     assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()} == {0: "Part 1\nPart 2", 1: "\nPart 3"}
