@@ -179,6 +179,14 @@ def test_similar_lines_of_one_template_all_meet(spark):
     assert {r["doc_id"]: r["__dropped"] for r in line_dedup.without_repeats(docs).collect()} == {0: 0, 1: 150}
 
 
+def test_lines_with_one_changed_letter_are_similar(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(5))
+    lines = [" ".join(word() for _ in range(n)) for n in range(8, 16) for _ in range(20)]
+    docs = table(spark, ["\n".join(lines), "\n".join(one_letter_off(x, len(x) // 2) for x in lines)])
+    assert {r["doc_id"]: r["__dropped"] for r in line_dedup.without_repeats(docs).collect()} == {0: 0, 1: 160}
+
+
 def test_short_copies_go_and_short_variants_stay(spark):
     docs = table(spark, ["Part 1\nPart 2", "Part 2\n\nPart 3\nPart 1"])
     assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()} == {0: "Part 1\nPart 2", 1: "\nPart 3"}
