@@ -59,6 +59,11 @@ def test_every_edit_within_the_bound_is_found():
         assert scan("so " + "".join(text) + " end")[1], "".join(text)
 
 
+def test_less_exact_notice_before_an_exact_one_is_found():
+    _, found = license_scan.Scanner((), license_scan.NOTICES).scan("GNU General Public Licence, GNU General Public License")
+    assert [(m["label"], m["first_word"], m["last_word"], m["edits"]) for m in found] == [("gpl", 0, 3, 1), ("gpl", 4, 7, 0)]
+
+
 def test_fingerprints_add_up(spark):
     a, b = "One day. Two days.\nThree?", "Four. Five."
     f = fingerprints.fingerprint

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import ahocorasick
@@ -78,6 +78,15 @@ class Scanner:
         self.fuzzy = [regex.compile(f"(?b)(?:{regex.escape(n.words, literal_spaces=True)}){{e<={n.edits}}}")
                       for n in self.notices]
 
+    def occurrences(self, i: int, line: str, lo: int, hi: int) -> Iterator[regex.Match]:
+        """Disjoint matches of a notice: the best one, then those before and after it."""
+        least, parts = len(self.notices[i].words) - self.notices[i].edits, [(lo, hi)]
+        while parts:
+            lo, hi = parts.pop()
+            if hi - lo >= least and (m := self.fuzzy[i].search(line, lo, hi)):
+                yield m
+                parts += [(lo, m.start()), (m.end(), hi)]
+
     def scan(self, text: str) -> tuple[int, list[dict]]:
         """Number of words, and the matches in order of place."""
         words = WORDS.findall(text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass"))
@@ -102,7 +111,7 @@ class Scanner:
         for i, spans in windows.items():
             n = self.notices[i]
             for lo, hi in spans:
-                for m in self.fuzzy[i].finditer(line, lo, min(hi, len(line))):
+                for m in self.occurrences(i, line, lo, min(hi, len(line))):
                     edits = sum(m.fuzzy_counts)
                     a = m.start() + (line[m.start()] == " ")
                     if edits or (a, n.label) not in known:
