@@ -3,24 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tidepool.plans import annotate, cards, corpus, county, documents, hospital, loans, records, reviews, scores, shop, visits
+from tidepool import plans
+from tidepool.plans.registry import JOBS
 
-Job = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [county, hospital, loans, visits, scores, shop, cards, documents, corpus, reviews, annotate, records]
-
-
-def catalog() -> dict[str, Job]:
-    """Public job functions of the plan modules, by function name."""
-    jobs: dict[str, Job] = {}
-    for mod in _MODULES:
-        for name, fn in vars(mod).items():
-            if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == mod.__name__:
-                code = getattr(fn, "__code__", None)
-                returns = getattr(fn, "__annotations__", {}).get("return")
-                if code is not None and code.co_varnames[:2] == ("spark", "root") and returns in ("DataFrame", DataFrame):
-                    jobs[name] = fn
-    return jobs
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """All functions of the plan modules that are marked as jobs."""
+    for module in iter_modules(plans.__path__):
+        import_module(f"{plans.__name__}.{module.name}")
+    return dict(JOBS)

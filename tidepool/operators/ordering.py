@@ -38,6 +38,31 @@ def global_running_sum(df: DataFrame, order: str | Sequence[str], values: Sequen
                                      for v in values])
 
 
+def compared(order: Sequence[Column], cursor: Sequence, to: str) -> Column:
+    """Whether a row lies at, after or before a position in an ascending order of several columns.
+
+    ``cursor`` holds values of the first of them, as many as needed; rows that agree with
+    it in all its values lie at the position. ``to`` is one of >=, >, <= and <.
+    """
+    if to not in (">=", ">", "<=", "<"):
+        raise ValueError(f"no comparison {to!r}")
+    found = F.lit(to.endswith("="))
+    for column, value in reversed(list(zip(order, cursor))):
+        found = (column > value if to[0] == ">" else column < value) | ((column == value) & found)
+    return found
+
+
+def numbered(df: DataFrame, groups: str, order: Sequence[str], out: str = "pos") -> DataFrame:
+    """Number the rows of each group from 1 in ``order``, however many rows a group has.
+
+    The groups lie one after another in a distributed order of the whole table, so no
+    task holds a group. ``order`` must be unique within a group.
+    """
+    running = global_running_sum(df.withColumn("__one", F.lit(1).cast("long")), [groups, *order], ["__one"])
+    starts = running.groupBy(groups).agg(F.min("__one_before").alias("__start"))
+    return running.join(starts, groups).select(*df.columns, (F.col("__one_before") - F.col("__start") + 1).cast("int").alias(out))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str | None = None) -> DataFrame:
     """First ``k`` rows in ``order`` (planned as a partial top-k per task and a final merge)."""
     top = df.orderBy(*order).limit(k)

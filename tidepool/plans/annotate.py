@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.operators.annotate import annotate_batches as run_annotations
+from tidepool.plans.registry import job
 from tidepool.sources.tables import read_table
 
 
@@ -25,6 +26,7 @@ def text_profile_model():
     return model
 
 
+@job
 def annotate_documents(spark: SparkSession, root: str, batch_size: int = 10) -> DataFrame:
     """Run the text profile model over every document in batches of ten; errors stay per item."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])

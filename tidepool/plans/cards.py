@@ -7,6 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.operators import protect
+from tidepool.plans.registry import job
 from tidepool.session import new_output_dir, shared_dir
 from tidepool.sources.tables import read_table
 
@@ -17,12 +18,14 @@ def key_table_path(spark: SparkSession, root: str) -> str:
     return f"{shared_dir(spark)}/row_keys/{tag}"
 
 
+@job
 def make_row_keys(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """One stored random 256-bit key per shopper; existing keys are reused."""
     orders = read_table(spark, root, "checkout_orders", ["user_id"])
     return protect.make_row_keys(orders, "user_id", path or key_table_path(spark, root))
 
 
+@job
 def encrypt_card_numbers(spark: SparkSession, root: str, keys_path: str | None = None,
                          out_dir: str | None = None) -> DataFrame:
     """Encrypt each distinct order's card number with its shopper's key, bound to the
@@ -37,6 +40,7 @@ def encrypt_card_numbers(spark: SparkSession, root: str, keys_path: str | None =
     return spark.read.parquet(path)
 
 
+@job
 def decrypt_card_numbers(spark: SparkSession, root: str) -> DataFrame:
     """Decrypt the stored card numbers; a missing or wrong key gives null."""
     keys_path = key_table_path(spark, root)

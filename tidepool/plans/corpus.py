@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.functions import text as T
 from tidepool.operators import text as X
+from tidepool.plans.registry import job
 from tidepool.session import new_output_dir
 from tidepool.operators.ml import fit_text_classifier, predict_top_class
 from tidepool.sources.tables import path_has_data, read_table, spread
@@ -23,6 +24,7 @@ def _docs(spark: SparkSession, root: str, cols=("doc_id", "text")) -> DataFrame:
     return spread(read_table(spark, root, "documents", list(cols)))
 
 
+@job
 def build_search_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Inverted index of the corpus, written as a table and read back."""
     path = out_dir or new_output_dir(spark, "search_index")
@@ -33,6 +35,7 @@ def build_search_index(spark: SparkSession, root: str, out_dir: str | None = Non
 BUILD_SEARCH_INDEX_SQL = """SELECT DISTINCT lower(t) AS token, doc_id FROM (SELECT doc_id, unnest(regexp_extract_all(text, '\\p{L}+')) AS t FROM documents)"""
 
 
+@job
 def search_all_terms(spark: SparkSession, root: str, queries: Sequence[tuple[int, str]] = tuple(SEARCH_QUERIES),
                      out_dir: str | None = None) -> DataFrame:
     """Answer keyword queries conjunctively with snippets; queries without words are
@@ -45,6 +48,7 @@ def search_all_terms(spark: SparkSession, root: str, queries: Sequence[tuple[int
     return answers
 
 
+@job
 def update_search_index(spark: SparkSession, root: str, index_path: str | None = None,
                         ledger_path: str | None = None) -> DataFrame:
     """Index only documents missing from the ledger of processed documents.
@@ -73,12 +77,14 @@ def update_search_index(spark: SparkSession, root: str, index_path: str | None =
     return spark.read.parquet(f"{staged}_summary")
 
 
+@job
 def build_normalized_index(spark: SparkSession, root: str, stopwords: Sequence[str] = STOPWORDS) -> DataFrame:
     """Distinct (term, document) pairs of lower-cased, punctuation-stripped words without stopwords."""
     stems = spark.createDataFrame([], "token string, stem string")
     return X.normalized_index(_docs(spark, root), stopwords, stems)
 
 
+@job
 def storage_report(spark: SparkSession, root: str) -> DataFrame:
     """Documents and stored UTF-8 text bytes per source and language."""
     d = _docs(spark, root, ("source", "lang", "text"))
@@ -90,22 +96,26 @@ STORAGE_REPORT_SQL = """SELECT source, lang, count(*) AS n_docs, CAST(sum(coales
 FROM documents GROUP BY source, lang"""
 
 
+@job
 def word_transitions(spark: SparkSession, root: str) -> DataFrame:
     """Next-word counts for every two-word prefix of the corpus."""
     return X.word_transitions(_docs(spark, root))
 
 
+@job
 def fit_vocabulary(spark: SparkSession, root: str, size: int = 20000) -> DataFrame:
     """The 20,000 most frequent words with ids from 1 by frequency."""
     return X.fit_vocabulary(_docs(spark, root), size)
 
 
+@job
 def encode_sequences(spark: SparkSession, root: str, length: int = 50, size: int = 20000) -> DataFrame:
     """Each document as 50 vocabulary ids: the last known words in order, left-padded with 0."""
     docs = _docs(spark, root)
     return X.encode_sequences(docs, X.fit_vocabulary(docs, size), length)
 
 
+@job
 def classify_text_language(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Learn the language of a document from its words and emit the top class with its
     probability for every document with text."""
@@ -116,6 +126,7 @@ def classify_text_language(spark: SparkSession, root: str, model_dir: str | None
     return predict_top_class(model, docs).select("doc_id", "predicted", "confidence")
 
 
+@job
 def list_page_prefix(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     """Direct child folders and files under ``prefix`` in the object names of page URLs."""
     pages = read_table(spark, root, "pages", ["url"])
@@ -134,6 +145,7 @@ SELECT DISTINCT CASE WHEN strpos(rest, '/') > 0 THEN substr(rest, 1, strpos(rest
 WHERE (CASE WHEN strpos(rest, '/') > 0 THEN substr(rest, 1, strpos(rest, '/')) ELSE rest END) <> ''"""
 
 
+@job
 def select_log_entries(spark: SparkSession, root: str, logger: str = "error") -> DataFrame:
     """Entries of one logger: time and payload as stored."""
     ev = read_table(spark, root, "events", ["event_id", "ts", "event_type", "props"])

@@ -16,6 +16,7 @@ from tidepool.operators import panel as P
 from tidepool.operators.joins import join_validated, update_from
 from tidepool.operators.ordering import global_dense_rank
 from tidepool.plans import hospital as H
+from tidepool.plans.registry import job
 from tidepool.sources.tables import read_table
 
 PANEL_COLUMNS = ["date", "county", "state", "fips", "cases", "deaths", "new_cases", "new_deaths"]
@@ -66,6 +67,7 @@ def indicator_panel(panel: DataFrame, population: DataFrame, start: str, as_of:
     )
 
 
+@job
 def county_indicator_panel(spark: SparkSession, root: str, start: str = "2020-06-01",
                            as_of: str = "2021-03-01") -> DataFrame:
     """Daily per-county indicators for ``start <= date < as_of``, all counties in one plan."""
@@ -91,6 +93,7 @@ SELECT fips, date, county, state, county_pop, cases, deaths, daily_cases, cases_
 FROM m WHERE date >= DATE '2020-06-01'"""
 
 
+@job
 def latest_severity(spark: SparkSession, root: str, start: str = "2020-06-01",
                     as_of: str = "2021-03-01") -> DataFrame:
     """Each county's latest panel row: 7-day mean of new cases against its top cutoff."""
@@ -109,6 +112,7 @@ SELECT p.fips, p.date, p.daily_avg7, p.cut7,
 FROM p JOIN l USING (fips, date)"""
 
 
+@job
 def week_over_week(spark: SparkSession, root: str, start: str = "2020-06-01", as_of: str = "2021-03-01") -> DataFrame:
     """7-day mean of new cases the day before ``as_of`` against a week earlier."""
     panel = county_indicator_panel(spark, root, start, as_of)
@@ -122,6 +126,7 @@ def week_over_week(spark: SparkSession, root: str, start: str = "2020-06-01", as
     return out.withColumn("pct_change", pct)
 
 
+@job
 def reopening_tiers(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
     """Case rate per 100,000 for each of the three weeks before ``as_of`` and its tier."""
     panel = clean_panel(spark, root, ["date", "fips", "cases"])
@@ -156,6 +161,7 @@ SELECT fips, period, CAST(period_start AS DATE) AS period_start, case_rate,
        WHEN case_rate <= 7 THEN 3 ELSE 4 END AS tier FROM r"""
 
 
+@job
 def declining_days(spark: SparkSession, root: str, as_of: str = "2021-03-01", measure: str = "cases") -> DataFrame:
     """How many of the last fourteen day-to-day changes in the 7-day mean of new cases (or deaths) fell."""
     panel = clean_panel(spark, root, ["date", "fips", measure], before=as_of)
@@ -182,6 +188,7 @@ SELECT fips, count(*) FILTER (WHERE change < 0) AS declining_days, count(change)
 # Scans and simple county reports
 
 
+@job
 def scan_case_window(spark: SparkSession, root: str, start: str = "2020-09-01",
                      as_of: str = "2020-10-01") -> DataFrame:
     """Rows exactly as published for ``start <= date < as_of``; the range and the five
@@ -194,6 +201,7 @@ SCAN_CASE_WINDOW_SQL = """SELECT date, fips, county, cases, deaths FROM county_d
 WHERE date >= DATE '2020-09-01' AND date < DATE '2020-10-01'"""
 
 
+@job
 def first_crossing(spark: SparkSession, root: str, threshold: int = 1000) -> DataFrame:
     """First date on which each county's cumulative cases exceeded ``threshold``."""
     df = read_table(spark, root, "county_daily", ["fips", "date", "cases"])
@@ -205,6 +213,7 @@ FIRST_CROSSING_SQL = """SELECT fips, min(date) AS first_date FROM county_daily
 WHERE fips IS NOT NULL AND cases > 1000 GROUP BY fips"""
 
 
+@job
 def last_seven_rows(spark: SparkSession, root: str, n: int = 7) -> DataFrame:
     """The latest seven reported rows of every county."""
     panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
@@ -216,6 +225,7 @@ SELECT fips, date, cases, deaths FROM clean
 QUALIFY row_number() OVER (PARTITION BY fips ORDER BY date DESC) <= 7"""
 
 
+@job
 def keep_active_counties(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
     """Whole history of the counties that reported in the 8 days before ``as_of``."""
     panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
@@ -227,6 +237,7 @@ SELECT fips, date, cases, deaths FROM clean
 QUALIFY max(date) OVER (PARTITION BY fips) >= DATE '2021-03-01' - 8"""
 
 
+@job
 def unpivot_case_measures(spark: SparkSession, root: str) -> DataFrame:
     """Long form of the clean panel: one row per county, date and measure, nulls kept."""
     panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths", "new_cases", "new_deaths"])
@@ -238,6 +249,7 @@ SELECT fips, date, type, num FROM clean
 UNPIVOT INCLUDE NULLS (num FOR type IN (cases, deaths, new_cases, new_deaths))"""
 
 
+@job
 def day_over_day_change(spark: SparkSession, root: str) -> DataFrame:
     """Change against the previous calendar day; null after a missing day.
 
@@ -256,6 +268,7 @@ SELECT c.fips, c.date, c.cases, p.cases AS prev_cases, c.cases - p.cases AS chan
 FROM clean c LEFT JOIN clean p ON p.fips = c.fips AND p.date = c.date - 1"""
 
 
+@job
 def fill_case_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Each county's missing days filled on a straight line between the neighbouring reports."""
     panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
@@ -300,6 +313,7 @@ def resolve_county_requests(panel: DataFrame, requests: DataFrame) -> DataFrame:
     return hits.unionByName(misses)
 
 
+@job
 def select_counties(spark: SparkSession, root: str, requests: Sequence[str] | None = None) -> DataFrame:
     """Resolve county requests. Without an explicit list, every reporting county is
     requested twice, by code and as 'county County, state', plus one request that
@@ -329,6 +343,7 @@ SELECT request, fips FROM hits
 UNION ALL SELECT request, NULL FROM req WHERE request NOT IN (SELECT request FROM hits)"""
 
 
+@job
 def freshness_report(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
     """Whether each input feed's latest date is recent enough to publish."""
     feeds = [("cases", "county_daily", 1), ("hospital", "hospital_daily", 2)]
@@ -360,6 +375,7 @@ def _rated(spark: SparkSession, root: str) -> DataFrame:
     return joined.select("fips", "date", P.per_capita("cases", "county_pop").alias("rate"))
 
 
+@job
 def daily_rate_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Each day's interpolated quartiles of cases per 100,000, attached to every county row."""
     rated = _rated(spark, root)
@@ -375,6 +391,7 @@ q AS (SELECT date, quantile_cont(rate, 0.25) AS q25, quantile_cont(rate, 0.5) AS
 SELECT r.fips, r.date, r.rate, q.q25, q.q50, q.q75 FROM r LEFT JOIN q USING (date)"""
 
 
+@job
 def rank_counties_daily(spark: SparkSession, root: str) -> DataFrame:
     """Counties ranked each day by cases per 100,000 (dense, highest first) with the day's lowest rank."""
     return P.rank_by_date(_rated(spark, root), "rate")
@@ -386,6 +403,7 @@ k AS (SELECT fips, date, rate, CASE WHEN rate IS NOT NULL THEN CAST(dense_rank()
 SELECT fips, date, rate, rank, max(rank) OVER (PARTITION BY date) AS max_rank FROM k"""
 
 
+@job
 def rank_extremes(spark: SparkSession, root: str, date: str = "2021-02-27", k: int = 5) -> DataFrame:
     """Counties at the top and bottom ``k`` ranks on one date, ties included."""
     ranked = rank_counties_daily(spark, root).filter(F.col("date") == F.lit(date).cast("date"))
@@ -412,6 +430,7 @@ STATE_TOTALS_CTE = f"""{CLEAN_PANEL_CTE},
 st AS (SELECT state, date, sum(cases) AS cases, sum(deaths) AS deaths FROM clean GROUP BY state, date)"""
 
 
+@job
 def state_series(spark: SparkSession, root: str) -> DataFrame:
     """Daily state totals with the state's population summed from its counties."""
     pop = crosswalk(spark, root, ["state", "county_pop"]).groupBy("state").agg(F.sum("county_pop").alias("state_pop"))
@@ -424,6 +443,7 @@ SELECT st.state, st.date, CAST(st.cases AS BIGINT) AS cases, CAST(st.deaths AS B
   CAST(pop.state_pop AS BIGINT) AS state_pop FROM st LEFT JOIN pop USING (state)"""
 
 
+@job
 def count_flat_days(spark: SparkSession, root: str) -> DataFrame:
     """Per state, the reporting days on which the state's total cases did not change."""
     st = _state_totals(spark, root)
@@ -437,6 +457,7 @@ f AS (SELECT state, cases, cases = lag(cases) OVER (PARTITION BY state ORDER BY
 SELECT state, count(*) FILTER (WHERE flat) AS flat_days, count(cases) AS n_days FROM f GROUP BY state"""
 
 
+@job
 def growth_days(spark: SparkSession, root: str, pct: float = 10.0) -> DataFrame:
     """State days whose total cases grew more than ``pct`` percent over the previous report."""
     st = _state_totals(spark, root)
@@ -454,6 +475,7 @@ SELECT state, date, CAST(previous_cases AS BIGINT) AS previous_cases, CAST(cases
 FROM g WHERE previous_cases > 0 AND (cases - previous_cases) * 100.0 / previous_cases > 10"""
 
 
+@job
 def compound_growth(spark: SparkSession, root: str, d0: str = "2020-06-01", d1: str = "2020-12-01") -> DataFrame:
     """Compound daily growth of each state's total cases between two dates."""
     st = _state_totals(spark, root).filter(F.col("date").isin(F.lit(d0).cast("date"), F.lit(d1).cast("date")))
@@ -475,6 +497,7 @@ SELECT state, CAST(cases_start AS BIGINT) AS cases_start, CAST(cases_end AS BIGI
 FROM a WHERE cases_start IS NOT NULL"""
 
 
+@job
 def case_fatality_ratio(spark: SparkSession, root: str, start: str = "2020-10-01", end: str = "2020-10-31") -> DataFrame:
     """Deaths as a percent of cases per state, summed over an inclusive date range."""
     panel = clean_panel(spark, root, ["date", "state", "fips", "cases", "deaths"])
@@ -489,6 +512,7 @@ SELECT state, CAST(sum(cases) AS BIGINT) AS cases_sum, CAST(sum(deaths) AS BIGIN
 FROM clean WHERE date BETWEEN DATE '2020-10-01' AND DATE '2020-10-31' GROUP BY state"""
 
 
+@job
 def highest_fatality_states(spark: SparkSession, root: str, date: str = "2021-02-28", min_cases: int = 1000,
                             k: int = 10) -> DataFrame:
     """The ``k`` states with the most deaths per hundred cases on a date, among states
@@ -511,6 +535,7 @@ FROM a WHERE cases_sum > 1000 ORDER BY ratio DESC NULLS LAST, state LIMIT 10"""
 # Metro areas and the crosswalk
 
 
+@job
 def tag_metro_area(spark: SparkSession, root: str) -> DataFrame:
     """Every reporting county with its metro area code and title, null outside one."""
     counties = read_table(spark, root, "county_daily", ["fips"]).filter(F.col("fips").isNotNull()).distinct()
@@ -522,6 +547,7 @@ TAG_METRO_AREA_SQL = """SELECT d.fips, x.cbsacode, x.cbsatitle FROM (SELECT DIST
 LEFT JOIN county_crosswalk x ON d.fips = x.county_fips"""
 
 
+@job
 def metro_members(spark: SparkSession, root: str) -> DataFrame:
     """Member counties of each metro area as a sorted list."""
     cw = crosswalk(spark, root, ["county_fips", "cbsacode", "cbsatitle"]).filter(F.col("cbsacode").isNotNull())
@@ -534,6 +560,7 @@ METRO_MEMBERS_SQL = """SELECT cbsacode, max(cbsatitle) AS cbsatitle, list_sort(l
   CAST(count(DISTINCT county_fips) AS INTEGER) AS n_members FROM county_crosswalk WHERE cbsacode IS NOT NULL GROUP BY cbsacode"""
 
 
+@job
 def metro_case_rollup(spark: SparkSession, root: str) -> DataFrame:
     """County cases rolled up to metro areas per day, then differenced per metro."""
     panel = clean_panel(spark, root, ["date", "fips", "cases", "deaths"])
@@ -557,6 +584,7 @@ SELECT *, cases - lag(cases) OVER w AS daily_cases, deaths - lag(deaths) OVER w
 FROM a WINDOW w AS (PARTITION BY cbsacode ORDER BY date)"""
 
 
+@job
 def fill_county_names(spark: SparkSession, root: str) -> DataFrame:
     """Crosswalk rows with a county name filled from the case panel; a code with two
     names fails the job."""
@@ -575,6 +603,7 @@ SELECT x.*, s.county FROM county_crosswalk x LEFT JOIN s ON x.county_fips = s.fi
 # Regional panel and the county scorecard
 
 
+@job
 def regional_panel(spark: SparkSession, root: str) -> DataFrame:
     """Metro-area daily panel in one job: merge repeated county rows, fill each county's
     missing days on a straight line, map counties to metro areas, sum once per metro
@@ -632,6 +661,7 @@ def clean_tests(spark: SparkSession, root: str, before: str) -> DataFrame:
     return P.resolve_duplicates(raw.filter(F.col("fips").isNotNull() & (F.col("date") < F.lit(before).cast("date"))), ["fips", "date"])
 
 
+@job
 def county_scorecard(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
     """Grade each county failed, met or exceeded on seven indicators, by ``SCORECARD_RULES``.
 
@@ -659,6 +689,7 @@ def county_scorecard(spark: SparkSession, root: str, as_of: str = "2021-03-01")
     return values.withColumn("grade", F.expr(f"CASE WHEN value IS NULL THEN '' {' '.join(rules)} ELSE 'failed' END"))
 
 
+@job
 def reopening_status(spark: SparkSession, root: str, as_of: str = "2021-03-01") -> DataFrame:
     """Weekly case rate, test rate and positivity of every county, the tier of cases and
     of positivity, and the stricter of both.
@@ -695,6 +726,7 @@ SELECT k.cbsacode, k.date, k.cbsatitle, k.population, k.n_counties, k.cases, k.d
 FROM k LEFT JOIN q USING (date)"""
 
 
+@job
 def lookback_summary(spark: SparkSession, root: str, as_of: str = "2021-03-01",
                      offsets: Sequence[int] = (31, 15, 8)) -> DataFrame:
     """Per county: cumulative cases 31, 15 and 8 days before ``as_of`` (a month, two
@@ -731,6 +763,7 @@ SELECT fips, value_now, value_before,
 FROM v"""
 
 
+@job
 def national_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     """Per date: cumulative cases and deaths summed over the reporting counties (clean
     panel, null deaths ignored), the number of reporting counties, and the day's new

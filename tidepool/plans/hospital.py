@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tidepool.functions.dates import sunday_week_start
 from tidepool.functions.numeric import nan_to_null, round_half_even, safe_ratio
 from tidepool.operators import panel as P
+from tidepool.plans.registry import job
 from tidepool.sources.tables import read_table
 
 MEASURES = ["hospitalized_covid", "all_hospital_beds", "icu_covid", "all_icu_beds"]
@@ -32,6 +33,7 @@ def merged_hospital(spark: SparkSession, root: str, measures: list[str] | None =
     return raw.repartition("fips").groupBy("fips", "date").agg(*[F.max(nan_to_null(m)).alias(m) for m in ms])
 
 
+@job
 def hospital_utilization(spark: SparkSession, root: str) -> DataFrame:
     """Daily bed and intensive-care shares with strict 3- and 7-row trailing means."""
     m = merged_hospital(spark, root)
@@ -53,6 +55,7 @@ SELECT fips, date, bed_share, icu_share,
 FROM s"""
 
 
+@job
 def weekly_icu_share(spark: SparkSession, root: str) -> DataFrame:
     """Intensive-care share per county and complete Sunday-to-Saturday week."""
     m = merged_hospital(spark, root, ["icu_covid", "all_icu_beds"])
@@ -69,6 +72,7 @@ SELECT fips, CAST(date - CAST(dayofweek(date) AS INTEGER) AS DATE) AS week_start
 FROM merged GROUP BY ALL HAVING count(*) = 7"""
 
 
+@job
 def recent_weeks_icu_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of the latest complete week, and pooled with the week before when complete."""
     wk = weekly_icu_share(spark, root)
@@ -102,6 +106,7 @@ FROM l JOIN wk a ON a.fips = l.fips AND a.week_start = l.latest_week
 LEFT JOIN wk b ON b.fips = l.fips AND b.week_start = l.latest_week - 7"""
 
 
+@job
 def hospital_pct_change(spark: SparkSession, root: str, as_of: str = "2021-03-01", days: int = 8,
                         measure: str = "hospitalized_covid") -> DataFrame:
     """Mean daily relative change in hospitalized patients (or another measure) over the latest ``days`` days,

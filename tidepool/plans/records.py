@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.operators.nested import LIKELIHOODS, role_members, tally_likelihoods as tally
+from tidepool.plans.registry import job
 from tidepool.sources.tables import read_table
 
 
+@job
 def first_preview_url(spark: SparkSession, root: str) -> DataFrame:
     """URL of the first preview image of each distinct post that has one."""
     posts = read_table(spark, root, "posts", ["post_id", "preview"])
@@ -19,6 +21,7 @@ FIRST_PREVIEW_URL_SQL = """SELECT DISTINCT post_id, preview.images[1].source.url
 WHERE preview.images[1].source.url IS NOT NULL"""
 
 
+@job
 def audit_bindings(spark: SparkSession, root: str, role: str = "roles/owner") -> DataFrame:
     """Who holds ``role`` (spelled exactly so) in each project, each member once."""
     policies = read_table(spark, root, "access_policies", ["project_number", "project_id", "bindings"])
@@ -30,6 +33,7 @@ FROM (SELECT project_number, project_id, unnest(bindings) AS b FROM access_polic
 WHERE b.role = 'roles/owner' AND m IS NOT NULL"""
 
 
+@job
 def tally_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Per image and emotion, how many faces show it at each likelihood level; images
     without faces count none."""

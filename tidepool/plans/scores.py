@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidepool.operators.ordering import distinct_top_k
+from tidepool.plans.registry import job
 from tidepool.session import new_output_dir
 from tidepool.sources.sinks import append_checked
 from tidepool.sources.tables import read_table, stream_table
@@ -19,6 +20,7 @@ def _scored(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "game_scores", ["player_id", "score", "ts"]).filter(F.col("score").isNotNull())
 
 
+@job
 def leaderboard(spark: SparkSession, root: str, as_of: str = "2025-01-01T00:00:00Z", k: int = 10) -> DataFrame:
     """Top ``k`` score rows of all time and of the last 168, 730 and 8760 hours.
 
@@ -47,6 +49,7 @@ k AS (SELECT span, CAST(row_number() OVER (PARTITION BY span ORDER BY score DESC
 SELECT * FROM k WHERE rank <= 10"""
 
 
+@job
 def keyset_page_scores(spark: SparkSession, root: str, cursor=(500000, 0, "1970-01-01T00:00:00Z"),
                        n: int = 25) -> DataFrame:
     """One page of ``n`` rows strictly after ``cursor`` in (score desc, player asc, ts asc)."""
@@ -65,6 +68,7 @@ WHERE score < 500000 OR (score = 500000 AND (player_id > 0 OR (player_id = 0 AND
 ORDER BY pos LIMIT 25"""
 
 
+@job
 def latest_score_per_player(spark: SparkSession, root: str) -> DataFrame:
     """Each player's newest row; at equal times the greater score wins, a null score last."""
     df = read_table(spark, root, "game_scores", ["player_id", "score", "ts"])
@@ -75,6 +79,7 @@ def latest_score_per_player(spark: SparkSession, root: str) -> DataFrame:
 LATEST_SCORE_PER_PLAYER_SQL = """SELECT player_id, ts, score FROM (SELECT *, row_number() OVER (PARTITION BY player_id ORDER BY ts DESC, score DESC NULLS LAST) AS rn FROM game_scores) WHERE rn = 1"""
 
 
+@job
 def append_scores_checked(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Append all score rows to an empty score table, rejecting rows missing a required field."""
     base = out_dir or new_output_dir(spark, "score_append")
@@ -94,6 +99,7 @@ def score_messages(df: DataFrame) -> DataFrame:
     return df.select(F.encode(body, "UTF-8").alias("data"))
 
 
+@job
 def publish_score_messages(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Stream every score row as a JSON message into a file sink, with a checkpoint, and
     read the published messages back."""

@@ -14,7 +14,9 @@ from tidepool.functions.dates import utc_date
 from tidepool.operators import changes as M
 from tidepool.operators import commerce as C
 from tidepool.operators.ordering import top_k
+from tidepool.plans.registry import job
 from tidepool.session import new_output_dir
+from tidepool.sources.files import load_json_records
 from tidepool.sources.sinks import export_csv_shards, read_csv_typed
 from tidepool.sources.tables import read_table
 
@@ -31,6 +33,7 @@ def _n_items(items: str = "items"):
                        lambda acc, x: acc + F.coalesce(x["quantity"], F.lit(0)).cast("long"))
 
 
+@job
 def daily_order_totals(spark: SparkSession, root: str) -> DataFrame:
     """Orders, items and shoppers per UTC day, each order counted once."""
     o = _orders(spark, root, ["order_id", "user_id", "placed_at", "items"])
@@ -45,6 +48,7 @@ SELECT CAST(timezone('UTC', placed_at) AS DATE) AS day, count(*) AS n_orders,
 FROM o GROUP BY 1"""
 
 
+@job
 def top_products_by_quantity(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten products ordered in the largest quantity, each order counted once.
 
@@ -66,6 +70,7 @@ SELECT product_id, CAST(sum(quantity) AS BIGINT) AS quantity, count(DISTINCT ord
 GROUP BY product_id ORDER BY quantity DESC, product_id LIMIT 10"""
 
 
+@job
 def product_categories(spark: SparkSession, root: str) -> DataFrame:
     """One row per product and category with the exact price."""
     cat = read_table(spark, root, "product_catalog", ["id", "name", "price_usd", "categories"])
@@ -79,6 +84,7 @@ PRODUCT_CATEGORIES_SQL = """SELECT id, unnest(list_distinct(categories)) AS cate
   CAST(CAST(price_usd.units AS HUGEINT) * 1000000000 + price_usd.nanos AS DECIMAL(28,0)) * CAST(0.000000001 AS DECIMAL(10,9)) AS price FROM product_catalog"""
 
 
+@job
 def product_id_kmers(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """Sliding substrings of length ``k`` of every product id, one row per position."""
     cat = read_table(spark, root, "product_catalog", ["id"])
@@ -91,6 +97,7 @@ PRODUCT_ID_KMERS_SQL = """SELECT id, CAST(p AS INTEGER) AS pos, substr(id, p, 3)
 (SELECT id, unnest(range(1, length(id) - 3 + 2)) AS p FROM product_catalog WHERE length(id) >= 3)"""
 
 
+@job
 def search_products(spark: SparkSession, root: str, query: str = "mug") -> DataFrame:
     """Case-blind substring search over names and descriptions."""
     cat = read_table(spark, root, "product_catalog", ["id", "name", "description"])
@@ -102,6 +109,7 @@ def search_products(spark: SparkSession, root: str, query: str = "mug") -> DataF
 SEARCH_PRODUCTS_SQL = """SELECT id, name FROM product_catalog WHERE contains(lower(name), 'mug') OR coalesce(contains(lower(description), 'mug'), false)"""
 
 
+@job
 def build_label_index(spark: SparkSession, root: str) -> DataFrame:
     """For each catalog category: its distinct products, sorted, and the smallest id as representative."""
     cat = read_table(spark, root, "product_catalog", ["id", "categories"])
@@ -114,6 +122,7 @@ BUILD_LABEL_INDEX_SQL = """WITH p AS (SELECT DISTINCT id, unnest(categories) AS
 SELECT category, list_sort(list(id)) AS products, min(id) AS representative FROM p GROUP BY category"""
 
 
+@job
 def lookup_cart_products(spark: SparkSession, root: str) -> DataFrame:
     """Bulk catalog lookup for every product added to a cart, flagging unknown ids."""
     req = read_table(spark, root, "cart_events", ["product_id"]).filter(F.col("product_id").isNotNull()).distinct()
@@ -128,6 +137,7 @@ LOOKUP_CART_PRODUCTS_SQL = """SELECT r.product_id, c.id IS NOT NULL AS found, c.
 FROM (SELECT DISTINCT product_id FROM cart_events WHERE product_id IS NOT NULL) r LEFT JOIN product_catalog c ON r.product_id = c.id"""
 
 
+@job
 def cart_state(spark: SparkSession, root: str) -> DataFrame:
     """Current cart lines per shopper, rebuilt from add and empty events."""
     ev = read_table(spark, root, "cart_events", ["event_id", "user_id", "event_time", "action", "product_id", "quantity"])
@@ -141,6 +151,7 @@ WHERE e.action = 'add' AND (l.last IS NULL OR (e.event_time, e.event_id) > l.las
 GROUP BY e.user_id, e.product_id HAVING sum(e.quantity) > 0"""
 
 
+@job
 def insert_cart_lines_checked(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Outcome of inserting every 'add' event into a keyed cart-line table; the inserted
     rows are written to the target table."""
@@ -161,6 +172,7 @@ SELECT b.event_id, b.product_id,
 FROM b JOIN n USING (event_id)"""
 
 
+@job
 def match_ads_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Ads for the categories of each user's added products; users without any context
     category get two catalog products picked by hashing the user id and slot."""
@@ -198,6 +210,7 @@ SELECT picks.user_id, NULL, CAST(picks.slot AS INTEGER), pos.id FROM picks JOIN
   ON pos.p = CAST(('0x' || substr(md5(picks.user_id || ':' || CAST(picks.slot AS VARCHAR)), 1, 8)) AS UBIGINT) % pos.n"""
 
 
+@job
 def recommend_unseen(spark: SparkSession, root: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Up to ``k`` catalog products per shopper that the shopper never ordered, chosen at
     random but repeatably for a seed.
@@ -232,6 +245,7 @@ def _rates(spark: SparkSession, root: str) -> DataFrame:
     return C.rates_table(read_table(spark, root, "currency_rates"))
 
 
+@job
 def convert_catalog_prices(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog product priced in every supported currency, exactly, through euros."""
     cat = read_table(spark, root, "product_catalog", ["id", "price_usd"]).filter(F.col("price_usd").isNotNull())
@@ -257,6 +271,7 @@ SELECT id, currency_code, CAST(v AS DECIMAL(28,0)) * CAST(0.000000001 AS DECIMAL
   CAST(v - trunc(v / 1000000000) * 1000000000 AS INTEGER) AS nanos FROM t"""
 
 
+@job
 def catalog_value_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Exact price totals per category and currency; invalid amounts are counted, not added."""
     cat = read_table(spark, root, "product_catalog", ["id", "price_usd", "categories"]).filter(F.col("price_usd").isNotNull())
@@ -277,9 +292,26 @@ SELECT category, currency_code, CAST(sum(CASE WHEN ok THEN CAST(u AS HUGEINT) *
   count(*) FILTER (WHERE ok) AS n_valid, count(*) FILTER (WHERE NOT ok) AS n_invalid FROM v GROUP BY ALL"""
 
 
+CATALOG_FILE_SCHEMA = """products array<struct<id: string, name: string, description: string, picture: string,
+  priceUsd: struct<currencyCode: string, units: bigint, nanos: int>, categories: array<string>>>"""
+
+
+def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
+    """The catalog from a JSON document that holds all products in one array; fails if it isn't valid."""
+    price = F.when(F.col("priceUsd").isNotNull(), F.struct(F.col("priceUsd.currencyCode").alias("currency_code"), "priceUsd.units", "priceUsd.nanos"))
+    return load_json_records(spark, path, CATALOG_FILE_SCHEMA, "products").select(
+        "id", "name", "description", "picture", price.alias("price_usd"), "categories")
+
+
+@job
 def price_orders(spark: SparkSession, root: str) -> DataFrame:
     """Price each order in the shopper's currency: converted unit prices times quantities
-    plus a flat converted shipping fee; orders that cannot be priced fail.
+    plus a flat converted shipping fee; orders that cannot be priced fail."""
+    return _priced_orders(spark, root).drop("lines")
+
+
+def _priced_orders(spark: SparkSession, root: str) -> DataFrame:
+    """``price_orders`` with the ``lines`` of each order: product, quantity and unit cost.
 
     Order fields ride along the exploded items and come back with the per-order
     aggregate, so the orders are shuffled once (for de-duplication) and the lines
@@ -305,7 +337,9 @@ def price_orders(spark: SparkSession, root: str) -> DataFrame:
         F.first("__dn").alias("__dn"), F.first("__dd").alias("__dd"),
         F.sum(F.when(F.col("it").isNotNull(), amount)).alias("__items"),
         F.sum(F.coalesce(F.col("it.quantity"), F.lit(0)).cast("long")).alias("n_items"),
-        F.max(item_bad.cast("int")).alias("__bad"))
+        F.max(item_bad.cast("int")).alias("__bad"),
+        F.collect_list(F.when(F.col("it").isNotNull(), F.struct(
+            "it.product_id", "it.quantity", money.nanos_to_decimal(unit).alias("unit_cost")))).alias("lines"))
     j = agg.join(usd, F.lit(True), "left")
     ship = C.convert_nanos(F.lit(SHIPPING_USD_NANOS).cast("decimal(38,0)"), F.col("__un"), F.col("__ud"),
                            F.col("__dn"), F.col("__dd"))
@@ -316,9 +350,46 @@ def price_orders(spark: SparkSession, root: str) -> DataFrame:
         F.when(~failed, money.nanos_to_decimal(items_total)).alias("items_total"),
         F.when(~failed, money.nanos_to_decimal(ship)).alias("shipping"),
         F.when(~failed, money.nanos_to_decimal(items_total + ship)).alias("total"),
-        F.when(failed, "failed").otherwise("ok").alias("status"))
+        F.when(failed, "failed").otherwise("ok").alias("status"), "lines")
 
 
+@job
+def place_orders(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Take every order through pricing, payment and shipping; the first step that fails ends it.
+
+    Shipping needs an address. Written are the ``placed`` orders with items, unit costs,
+    shipping cost and address, the ``failed`` ones with step and reason, for each shopper
+    with a placed order an event that empties the cart (``cart_events``), and a message to
+    the e-mail address of each placed order (``confirmations``). Card numbers appear nowhere.
+    A tracking id follows from the order id, so a repeated run gives the same one.
+    """
+    priced = _priced_orders(spark, root).withColumnRenamed("status", "priced")
+    screened = screen_payments(spark, root).select("order_id", F.col("result").alias("payment"))
+    details = _orders(spark, root, ["order_id", "placed_at", "email", "address"])
+    joined = priced.join(screened, "order_id").join(details, "order_id")
+    step = (F.when(F.col("priced") == "failed", "pricing").when(F.col("payment") != "accepted", "payment")
+            .when(F.col("address").isNull(), "shipping"))
+    code = F.upper(F.substring(F.sha2(F.concat(F.lit("parcel "), "order_id").cast("binary"), 256), 1, 18))
+    placed = F.col("failed_step").isNull()
+    outcome = joined.withColumn("failed_step", step).select(
+        "order_id", "user_id", "currency", F.when(placed, F.col("total")).alias("total"),
+        F.when(placed, "placed").otherwise("failed").alias("status"), "failed_step",
+        F.when(F.col("failed_step") == "payment", F.col("payment")).alias("reason"), F.when(placed, code).alias("tracking_id"),
+        "lines", "shipping", "address", "email", "placed_at")
+    base = out_dir or new_output_dir(spark, "placed_orders")
+    outcome.write.mode("errorifexists").partitionBy("status").parquet(f"{base}/orders")
+    orders = spark.read.parquet(f"{base}/orders")
+    done, failed = orders.filter("status = 'placed'"), orders.filter("status = 'failed'")
+    done.select("order_id", "user_id", "currency", "lines", "shipping", "total", "address", "tracking_id").write.parquet(f"{base}/placed")
+    failed.select("order_id", "user_id", "failed_step", "reason").write.parquet(f"{base}/failed")
+    (done.groupBy("user_id").agg(F.max("placed_at").alias("event_time")).withColumn("action", F.lit("empty"))
+         .write.parquet(f"{base}/cart_events"))
+    (done.select("email", F.to_json(F.struct("order_id", "tracking_id", "currency", F.col("total").cast("string").alias("total"),
+                                             "address")).alias("message")).write.parquet(f"{base}/confirmations"))
+    return orders.select("order_id", "user_id", "currency", "total", "status", "failed_step", "reason", "tracking_id")
+
+
+@job
 def screen_payments(spark: SparkSession, root: str, as_of: str = "2024-05-15") -> DataFrame:
     """Card screening result of every order with the brand and the last four digits."""
     y, m = int(as_of[:4]), int(as_of[5:7])
@@ -328,6 +399,7 @@ def screen_payments(spark: SparkSession, root: str, as_of: str = "2024-05-15") -
 ORDER_EXPORT_SCHEMA = "order_id string, user_id string, placed_at timestamp, user_currency string, country string, n_items bigint"
 
 
+@job
 def export_order_shards(spark: SparkSession, root: str, currency: str = "USD", out_dir: str | None = None) -> DataFrame:
     """Six fields of the orders in one currency, written as two CSV shards with headers
     and read back."""

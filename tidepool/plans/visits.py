@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidepool.operators import ml
 from tidepool.operators.ordering import top_k
+from tidepool.plans.registry import job
 from tidepool.session import new_output_dir
 from tidepool.sources.tables import read_table
 
@@ -23,6 +24,7 @@ def sessions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "web_sessions")
 
 
+@job
 def scan_session_shards(spark: SparkSession, root: str, lo: str = "20240301", hi: str = "20240331") -> DataFrame:
     """Visits whose daily shard suffix lies in ``[lo, hi]`` (text comparison)."""
     df = read_table(spark, root, "web_sessions", ["visitId", "date", "fullVisitorId", "totals"])
@@ -42,6 +44,7 @@ def hash_sample(df: DataFrame, key: str, fraction: float, seed: int) -> DataFram
     return df.filter(u < F.lit(fraction))
 
 
+@job
 def sample_sessions(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Repeatable hash sample of about ``fraction`` of the visits."""
     return hash_sample(read_table(spark, root, "web_sessions", ["visitId"]), "visitId", fraction, seed)
@@ -51,6 +54,7 @@ SAMPLE_SESSIONS_SQL = """SELECT visitId FROM web_sessions
 WHERE CAST(('0x' || substr(md5(CAST(visitId AS VARCHAR) || ':42'), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.1"""
 
 
+@job
 def device_continent_crosstab(spark: SparkSession, root: str) -> DataFrame:
     """Visit counts by device category, one column per continent; absent pairs are null."""
     df = read_table(spark, root, "web_sessions", ["device", "geoNetwork"]).select(
@@ -69,6 +73,7 @@ FROM web_sessions WHERE geoNetwork.continent IN ('Africa', 'Americas', 'Asia', '
 GROUP BY device.deviceCategory"""
 
 
+@job
 def most_viewed_visits(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """The twenty visits with the most page views, with a link to each."""
     df = read_table(spark, root, "web_sessions", ["visitId", "visitStartTime", "totals"]).select(
@@ -95,6 +100,7 @@ def flatten_features(df: DataFrame) -> DataFrame:
         F.when(F.col("totals.transactions").isNotNull(), 1).otherwise(0).alias("label"))
 
 
+@job
 def session_features(spark: SparkSession, root: str) -> DataFrame:
     """Visit records flattened to model features with defaults and the purchase label."""
     return flatten_features(read_table(spark, root, "web_sessions", ["visitId", "date", "device", "geoNetwork", "totals"]))
@@ -117,6 +123,7 @@ def encode_categories(df: DataFrame, col: str, vocabulary: list[str]) -> tuple[D
     return enc, unknown
 
 
+@job
 def encode_operating_systems(spark: SparkSession, root: str, report_dir: str | None = None) -> DataFrame:
     """Operating system ids and one-hot vectors per visit; values outside the list are
     written with their counts as a report."""
@@ -132,6 +139,7 @@ ENCODE_CATEGORIES_SQL = """SELECT visitId, CAST(coalesce(list_position(['Windows
 FROM web_sessions"""
 
 
+@job
 def scale_min_max(spark: SparkSession, root: str, fit_lo: str = "20240101", fit_hi: str = "20240430") -> DataFrame:
     """Min-max scaling fitted on the training dates and applied to every visit."""
     df = read_table(spark, root, "web_sessions", ["visitId", "date", "totals"]).select(
@@ -191,6 +199,7 @@ def score_visits(model, rows: DataFrame) -> DataFrame:
                  .withColumn("predicted_label", F.when(F.col("purchase_probability") > 0.5, 1).otherwise(0)))
 
 
+@job
 def train_purchase_model(spark: SparkSession, root: str, model_dir: str | None = None,
                          train_range=("20240101", "20240430"), score_range=("20240501", "20240630")) -> DataFrame:
     """Logistic purchase classifier trained on early visits, scoring the later ones."""
@@ -204,12 +213,14 @@ def train_purchase_model(spark: SparkSession, root: str, model_dir: str | None =
     return scored.select("visitId", "fullVisitorId", "country", "label", "predicted_label", "purchase_probability")
 
 
+@job
 def evaluate_purchase_model(spark: SparkSession, root: str) -> DataFrame:
     """Quality metrics of the purchase model on the later visits, with a verbal AUC grade."""
     m = ml.binary_metrics(train_purchase_model(spark, root).cache())
     return m.withColumn("grade", ml.auc_grade(F.col("roc_auc")))
 
 
+@job
 def top_predicted_countries(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The ten countries with the most predicted purchases among the scored visits."""
     scored = train_purchase_model(spark, root)
@@ -218,6 +229,7 @@ def top_predicted_countries(spark: SparkSession, root: str, k: int = 10) -> Data
     return agg.orderBy(F.col("predicted_purchases").desc(), F.col("country").asc()).limit(k)
 
 
+@job
 def training_history(spark: SparkSession, root: str) -> DataFrame:
     """Training loss per iteration of the purchase model, then its log loss on held-out visits."""
     visits = _visits(spark, root)
@@ -233,6 +245,7 @@ def training_history(spark: SparkSession, root: str) -> DataFrame:
     return hist.unionByName(hold)
 
 
+@job
 def select_purchase_model(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Train four classifier families on early visits, keep the best by validation AUC."""
     visits = _visits(spark, root)

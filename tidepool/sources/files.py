@@ -15,6 +15,7 @@ def scan_objects(spark: SparkSession, root: str, suffix: str = "*") -> DataFrame
 
 def load_json_records(spark: SparkSession, path: str, schema: str, field: str | None = None) -> DataFrame:
     """Records from JSON files (one document per file); with ``field``, one row per
-    element of that top-level array of structs."""
-    df = spark.read.schema(schema).option("multiLine", "true").json(path)
+    element of that top-level array of structs. A file that isn't valid JSON, or doesn't
+    fit the schema, fails the job when it is read."""
+    df = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST").json(path)
     return df.select(F.inline(F.col(field))) if field else df
