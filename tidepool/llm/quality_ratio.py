@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidepool.llm.features import first_by_hash
 from tidepool.llm.texts import read_texts
 from tidepool.sources.tables import read_table
 
@@ -16,6 +17,8 @@ ORDER = 3
 # A text is kept if its n-grams are on average at most this much (in log) likelier in the raw corpus.
 MIN_RATIO = -0.1
 MIN_WORDS = 50
+# Trusted texts that the target counts come from, at most.
+MAX_TRUSTED = 50_000
 MAX_REPEATED_PERCENT = 50
 
 
@@ -69,12 +72,13 @@ def form_bins(text: Column) -> Column:
 def bin_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """Per bin the log of its share in trusted texts over its share in all texts.
 
-    Both multinomials count every n-gram of every document, smoothed by one. Counts are
+    The raw counts are of every n-gram of every document, those of trusted text of at most
+    ``MAX_TRUSTED`` documents, chosen by a hash of the id; both are smoothed by one. Counts are
     combined before the shuffle, and only ``BINS`` sums reach the driver. Without any
     trusted text all ratios are 0.
     """
-    marks = trusted.select(F.col(id_col).alias("__trusted")).na.drop().distinct()
-    grams = (docs.select(id_col, text_col).join(marks, F.col(id_col) == F.col("__trusted"), "left")
+    marks = first_by_hash(trusted.select(F.col(id_col).alias("__trusted")).na.drop().distinct(), "__trusted", MAX_TRUSTED)
+    grams = (docs.select(id_col, text_col).join(F.broadcast(marks), F.col(id_col) == F.col("__trusted"), "left")
              .select(F.col("__trusted").isNotNull().cast("int").alias("t"), F.explode(form_bins(F.col(text_col))).alias("bin")))
     counts = {r["bin"]: (r["target"] + 1, r["raw"] + 1) for r in grams.groupBy("bin").agg(
         F.sum("t").alias("target"), F.count("*").alias("raw")).collect()}
