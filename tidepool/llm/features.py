@@ -72,8 +72,9 @@ def sampled_features(docs: DataFrame, sample: DataFrame, indicators: Callable[[s
     found = map_texts(chosen.withColumn(id_col, F.struct(id_col, "y")),
                       lambda texts: [[indicators(t, bits).tobytes() for t in texts]], {"bins": "binary"},
                       id_col, text_col)
-    rows = sorted(found.select(f"{id_col}.*", "bins").collect(), key=lambda r: (r[0], r["y"], r["bins"]))
-    return [np.frombuffer(r["bins"], np.int32) for r in rows], np.array([r["y"] for r in rows], np.int64)
+    # One partition at a time, so that the rows are held once only.
+    rows = sorted(tuple(r) for r in found.select(f"{id_col}.*", "bins").toLocalIterator())
+    return [np.frombuffer(b, np.int32) for _, _, b in rows], np.array([y for _, y, _ in rows], np.int64)
 
 
 def sigmoid(x: np.ndarray | float) -> np.ndarray | float:

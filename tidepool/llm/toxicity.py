@@ -25,8 +25,10 @@ THRESHOLD = 0.5
 def telling_bins(bins: list[np.ndarray], positive: np.ndarray, size: int, least: float = 5.0) -> np.ndarray:
     """Whether each bin is more frequent among positive rows than among the others by
     ``least`` standard errors: the rest is chance and would only add noise."""
-    share = [np.bincount(np.concatenate([np.zeros(0, np.int32), *(b for b, p in zip(bins, positive) if p == k)]),
-                         minlength=size) / max((positive == k).sum(), 1) for k in (True, False)]
+    share = np.zeros((2, size))
+    for b, p in zip(bins, positive):
+        share[0 if p else 1, b] += 1
+    share /= np.maximum([[positive.sum()], [(~positive).sum()]], 1)
     pooled = np.maximum(share[1], 1 / max((~positive).sum(), 1))
     return (share[0] - share[1]) > least * np.sqrt(pooled * (1 - np.minimum(pooled, 0.99)) / max(positive.sum(), 1))
 
@@ -40,10 +42,9 @@ def fit_non_negative(bins: list[np.ndarray], positive: np.ndarray, prior: float,
     of ``prior`` is taken to be positive. When the estimated risk on negatives falls
     below zero the step is reversed. Steps are scaled per weight by running moments.
     """
-    use = telling_bins(bins, positive, size)
     w = np.zeros(size + 1)
     w[size] = np.log(prior / (1 - prior))
-    rows_of = [np.append(b[use[b]], size) for b in bins]
+    rows_of = [np.append(b, np.int32(size)) for b in bins]
     mean, square, steps = np.zeros_like(w), np.zeros_like(w), 0
     rng = np.random.default_rng(seed)
     confirmed, free = np.flatnonzero(positive), np.flatnonzero(~positive)
@@ -85,10 +86,14 @@ def least_risk_cut(positive: np.ndarray, free: np.ndarray, prior: float) -> floa
 def train(bins: list[np.ndarray], positive: np.ndarray, prior: float, bits: int = BITS) -> LinearModel:
     """The fitted weights with the boundary of least risk at score 0.5.
 
+    ``bins`` is cut down in place to the bins that tell something, to save memory.
     Without confirmed rows nothing is known to be toxic and every text scores near 0.
     """
     if not positive.any() or positive.all():
         return LinearModel(np.zeros(1 << bits), -10.0)
+    use = telling_bins(bins, positive, 1 << bits)
+    for i, b in enumerate(bins):
+        bins[i] = b[use[b]]
     weights, bias = fit_non_negative(bins, positive, min(max(prior, 0.001), 0.999), 1 << bits)
     margins = np.array([weights[b].sum() + bias for b in bins])
     return LinearModel(weights, bias - least_risk_cut(margins[positive], margins[~positive], prior))
