@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +52,15 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def freed_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have executors delete a query's shuffle files when it ends, not when the driver forgets its plan.
+
+    For jobs of several steps that write each step's result: later steps never read an
+    earlier one's shuffle files, which would otherwise pile up on the executors' disks.
+    """
+    return setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
