@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.llm import bpe, line_dedup, mixing, near_dedup, toxicity
-from tidepool.session import new_output_dir
+from tidepool.session import freed_shuffles, new_output_dir
 from tidepool.sources.tables import read_table
 
 # Each stage takes (spark, docs, folder) and returns the next one's documents.
@@ -27,6 +27,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     base = new_output_dir(spark, "corpus")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{base}/{name}")
+        with freed_shuffles(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{base}/{name}")
         docs = spark.read.parquet(f"{base}/{name}")
     return docs
