@@ -79,13 +79,27 @@ class Scanner:
                       for n in self.notices]
 
     def occurrences(self, i: int, line: str, lo: int, hi: int) -> Iterator[regex.Match]:
-        """Disjoint matches of a notice: the best one, then those before and after it."""
-        least, parts = len(self.notices[i].words) - self.notices[i].edits, [(lo, hi)]
-        while parts:
-            lo, hi = parts.pop()
-            if hi - lo >= least and (m := self.fuzzy[i].search(line, lo, hi)):
+        """Disjoint matches of a notice, from left to right.
+
+        Stretches of bounded length are searched, so time grows with the text however often
+        it repeats a notice. The best match of a stretch counts, then those before it.
+        """
+        edits, length = self.notices[i].edits, len(self.notices[i].words)
+        while hi - lo >= length - edits:
+            end = min(lo + 4 * (length + edits), hi)
+            sure = end - length - edits if end < hi else hi
+            m = self.fuzzy[i].search(line, lo, end)
+            if not m:
+                lo = sure
+                continue
+            for earlier in self.occurrences(i, line, lo, m.start()):
+                yield earlier
+                lo = earlier.end()
+            if m.start() <= sure:
                 yield m
-                parts += [(lo, m.start()), (m.end(), hi)]
+                lo = m.end()
+            else:  # The stretch may have cut it off: look again from its start.
+                lo = max(lo, m.start() - edits)
 
     def scan(self, text: str) -> tuple[int, list[dict]]:
         """Number of words, and the matches in order of place."""
