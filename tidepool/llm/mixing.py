@@ -91,10 +91,11 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Returns one row per distinct (id, source, text): ``doc_id``, ``source``, ``text_hash``,
     ``rows`` (how often it is repeated in ``docs``), ``size`` (its words; null text: 0),
-    ``source_size``, ``target`` and ``copies`` of each of its rows, at most ``MOST``.
+    ``source_size``, ``target``, ``copies`` of each of its rows and ``more``, the number of
+    its rows that get one copy more; no row gets over ``MOST``.
     Whole copies follow from the rate; of its fraction, documents in order of source and
     size take turns, so a source misses its target by about one document at most.
-    Repeated rows are taken alike. Nulls count as a source and an id of their own.
+    Repeated rows take turns like other documents. Nulls count as a source and an id of their own.
     Reruns agree; columns other than the three named are ignored.
     """
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).cast("string").alias("source"),
@@ -110,27 +111,33 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     _, rate = _tilt()
     rated = (rows.join(state.drop("source"), "source_key")
              .withColumn("__rate", F.round(rate * UNIT).cast("bigint"))
-             .withColumn("__part", F.col("__rate") % UNIT)
+             .withColumn("__part", F.col("__rate") % UNIT * F.col("rows"))
              .withColumn("__order", F.xxhash64("doc_id", "text_hash"))
              .select(*rows.columns, "source_size", "target", "__rate", "__part", "__order"))
     placed = global_running_sum(rated, ["source_key", "size", "__order", "doc_id", "text_hash"], ["__part"])
     turn = lambda c: F.floor(c / F.lit(UNIT))
-    extra = turn(F.col("__part_before") + F.col("__part")) - turn(F.col("__part_before"))
+    more = turn(F.col("__part_before") + F.col("__part")) - turn(F.col("__part_before"))
     return placed.select("doc_id", "source", "text_hash", "rows", "size", "source_size", "target",
-                         (F.floor(F.col("__rate") / F.lit(UNIT)) + extra).cast("int").alias("copies"))
+                         F.floor(F.col("__rate") / F.lit(UNIT)).cast("int").alias("copies"), more.cast("bigint").alias("more"))
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes of every document."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "source"])
     return (mix_sources(docs).withColumn("__row", F.explode(F.sequence(F.lit(1), "rows")))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")))
+            .select("doc_id", "size", "source_size", "target",
+                    (F.col("size") * (F.col("copies") + (F.col("__row") <= F.col("more")).cast("int"))).alias("taken")))
 
 
 def take_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` as the mix takes them: a row for each copy, none for a document not taken."""
+    """``docs`` as the mix takes them: a row for each copy, none for a document not taken.
+
+    Rows repeated with the same id, source and text can't be told apart here: all get one
+    copy more if half of them or more should. Remove repeats first to meet targets closely.
+    """
     key = {"doc_id": F.col("doc_id"), "source": F.col("source").cast("string"), "text_hash": F.xxhash64("text")}
-    mix = mix_sources(docs).select(*[F.col(k).alias(f"__mix_{k}") for k in key], F.col("copies").alias("__mix_copies"))
+    mix = mix_sources(docs).select(*[F.col(k).alias(f"__mix_{k}") for k in key],
+                                 (F.col("copies") + (2 * F.col("more") >= F.col("rows")).cast("int")).alias("__mix_copies"))
     same = [c.eqNullSafe(F.col(f"__mix_{k}")) for k, c in key.items()]
     return (docs.join(mix.filter("__mix_copies > 0"), same)
             .withColumn("__mix_row", F.explode(F.sequence(F.lit(1), "__mix_copies"))).select(*docs.columns))
