@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,14 @@ def test_less_exact_notice_before_an_exact_one_is_found():
     assert [(m["label"], m["first_word"], m["last_word"], m["edits"]) for m in found] == [("gpl", 0, 3, 1), ("gpl", 4, 7, 0)]
 
 
+def test_many_inexact_notices_take_linear_time():
+    scan = license_scan.Scanner([], license_scan.NOTICES).scan
+    began = time.process_time()
+    _, found = scan("gnu general public licence v2 " * 8000)
+    assert [m["first_word"] for m in found if m["label"] == "gpl"] == list(range(0, 40000, 5))
+    assert time.process_time() - began < 20
+
+
 def test_fingerprints_add_up(spark):
     a, b = "One day. Two days.\nThree?", "Four. Five."
     f = fingerprints.fingerprint
@@ -221,10 +230,17 @@ def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, " ".join(["w"] * rng.randint(1, 60)), "en", rng.choice("aaabc"), 0) for i in range(900)]
     mix = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA))
-    by = mix.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("t"), F.first("target").alias("target"), F.max("copies").alias("m"))
+    by = mix.groupBy("source").agg(F.sum(F.col("size") * (F.col("copies") * F.col("rows") + F.col("more"))).alias("t"), F.first("target").alias("target"), F.max("copies").alias("m"))
     assert all(abs(r["t"] - r["target"]) <= 120 and r["m"] <= 2 for r in by.collect())
 
 
+def test_repeated_rows_take_turns(spark):
+    rows = [(1, "five words are in here", "en", "a", 0)] * 1000 + [(2, "w " * 4000, "en", "b", 0)]
+    mix = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA)).filter("source = 'a'").first()
+    taken = mix["size"] * (mix["copies"] * mix["rows"] + mix["more"])
+    assert abs(taken - mix["target"]) <= 5 and 0 <= mix["more"] <= mix["rows"] == 1000
+
+
 def test_models_on_held_out_rows():
     rng = random.Random(4)
     good = [prose(i, rng.randint(20, 90)) for i in range(300)]

@@ -19,6 +19,8 @@ BITS = 18
 # Rows a model learns from, at most: they bound the driver's memory and time.
 MAX_TOXIC_ROWS = 4000
 MAX_UNLABELLED_ROWS = 12000
+# Fewer rows of a kind are too few to set some aside for finding the boundary.
+MIN_ROWS = 30
 THRESHOLD = 0.5
 
 
@@ -72,7 +74,7 @@ def fit_non_negative(bins: list[np.ndarray], positive: np.ndarray, prior: float,
 
 def least_risk_cut(positive: np.ndarray, free: np.ndarray, prior: float) -> float:
     """The margin with the least estimated share of wrong calls, from the margins of
-    confirmed and of unlabelled rows; the highest of those within a thousandth."""
+    confirmed and of unlabelled rows; the highest of those within one standard error."""
     cuts = np.unique(np.concatenate([positive, free]))
     if len(cuts) < 2:
         return 0.0
@@ -80,11 +82,23 @@ def least_risk_cut(positive: np.ndarray, free: np.ndarray, prior: float) -> floa
     missed = np.searchsorted(np.sort(positive), middle) / len(positive)
     called = 1 - np.searchsorted(np.sort(free), middle) / len(free)
     risk = prior * missed + np.maximum(called - prior * (1 - missed), 0)
-    return float(middle[np.flatnonzero(risk <= risk.min() + 0.001)[-1]])
+    least = risk.min()
+    return float(middle[np.flatnonzero(risk <= least + np.sqrt(least * (1 - least) / len(free)))[-1]])
+
+
+def unseen_margins(bins: list[np.ndarray], positive: np.ndarray, prior: float, size: int, parts: int = 3) -> np.ndarray:
+    """Each row's margin by a model that was fitted to the other parts of the rows."""
+    part, margins = np.random.default_rng(7).permutation(len(bins)) % parts, np.zeros(len(bins))
+    for k in range(parts):
+        others = np.flatnonzero(part != k)
+        weights, bias = fit_non_negative([bins[i] for i in others], positive[others], prior, size)
+        for i in np.flatnonzero(part == k):
+            margins[i] = weights[bins[i]].sum() + bias
+    return margins
 
 
 def train(bins: list[np.ndarray], positive: np.ndarray, prior: float, bits: int = BITS) -> LinearModel:
-    """The fitted weights with the boundary of least risk at score 0.5.
+    """The fitted weights with the boundary of least risk at score 0.5, found by cross-validation.
 
     ``bins`` is cut down in place to the bins that tell something, to save memory.
     Without confirmed rows nothing is known to be toxic and every text scores near 0.
@@ -94,8 +108,11 @@ def train(bins: list[np.ndarray], positive: np.ndarray, prior: float, bits: int
     use = telling_bins(bins, positive, 1 << bits)
     for i, b in enumerate(bins):
         bins[i] = b[use[b]]
-    weights, bias = fit_non_negative(bins, positive, min(max(prior, 0.001), 0.999), 1 << bits)
-    margins = np.array([weights[b].sum() + bias for b in bins])
+    prior = min(max(prior, 0.001), 0.999)
+    weights, bias = fit_non_negative(bins, positive, prior, 1 << bits)
+    enough = min(positive.sum(), (~positive).sum()) >= MIN_ROWS
+    margins = (unseen_margins(bins, positive, prior, 1 << bits) if enough
+               else np.array([weights[b].sum() + bias for b in bins]))
     return LinearModel(weights, bias - least_risk_cut(margins[positive], margins[~positive], prior))
 
 
