@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import changes as M
+from tidepool.session import setting
 from tidepool.sources import files, sinks
 
 
@@ -32,6 +33,15 @@ def test_csv_shards_have_headers(spark, tmp_path):
         assert open(os.path.join(path, p)).readline().strip() == "k"
 
 
+def test_a_large_day_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(0, 100000, 1, 4).select(F.sha2(F.col("id").cast("string"), 256).alias("v"),
+                                               F.when(F.col("id") % 1000 == 0, "small").otherwise("large").alias("day"))
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k"):
+        path = sinks.write_partitioned(rows, str(tmp_path / "t"), "day")
+    assert len(list((tmp_path / "t" / "day=large").glob("*.parquet"))) > 1
+    assert spark.read.parquet(path).groupBy("day").count().orderBy("day").collect() == [("large", 99900), ("small", 100)]
+
+
 def test_partitioned_write_replaces_only_written_days(spark, tmp_path):
     path = str(tmp_path / "t")
     a = spark.createDataFrame([(1, "2024-01-01"), (2, "2024-01-02")], "v int, day string")

@@ -89,10 +89,13 @@ MOST_VIEWED_VISITS_SQL = """SELECT CAST(row_number() OVER (ORDER BY totals.pagev
 FROM web_sessions ORDER BY rank LIMIT 20"""
 
 
-def flatten_features(df: DataFrame) -> DataFrame:
-    """Nested visit records to model features with defaults and the purchase label."""
+def flatten_features(df: DataFrame, *carried: str) -> DataFrame:
+    """Nested visit records to model features with defaults and the purchase label.
+
+    Columns named in ``carried`` pass through unchanged.
+    """
     return df.select(
-        "visitId", "date",
+        "visitId", "date", *carried,
         F.coalesce(F.col("device.operatingSystem"), F.lit("")).alias("os"),
         F.col("device.isMobile").alias("is_mobile"),
         F.coalesce(F.col("geoNetwork.country"), F.lit("")).alias("country"),
@@ -175,8 +178,8 @@ CAT_FEATURES = ["os_cat", "country_cat"]
 NUM_FEATURES = ["pageviews_d", "is_mobile_d"]
 
 
-def _model_input(df: DataFrame) -> DataFrame:
-    f = flatten_features(df).withColumn("pageviews_d", F.col("pageviews").cast("double")).withColumn(
+def _model_input(df: DataFrame, *carried: str) -> DataFrame:
+    f = flatten_features(df, *carried).withColumn("pageviews_d", F.col("pageviews").cast("double")).withColumn(
         "is_mobile_d", F.coalesce(F.col("is_mobile").cast("double"), F.lit(0.0)))
     # ML attribute names cannot be empty, so an empty text value gets a visible stand-in.
     for c in ("os", "country"):
@@ -203,8 +206,7 @@ def score_visits(model, rows: DataFrame) -> DataFrame:
 def train_purchase_model(spark: SparkSession, root: str, model_dir: str | None = None,
                          train_range=("20240101", "20240430"), score_range=("20240501", "20240630")) -> DataFrame:
     """Logistic purchase classifier trained on early visits, scoring the later ones."""
-    visits = _visits(spark, root)
-    data = _model_input(visits).join(visits.select("visitId", "fullVisitorId"), "visitId")
+    data = _model_input(_visits(spark, root), "fullVisitorId")
     train = data.filter(F.col("date").between(*train_range)).cache()
     model = fit_purchase_model(train)
     model.write().save(model_dir or new_output_dir(spark, "purchase_model"))
