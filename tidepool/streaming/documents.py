@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidepool.sources.tables import stream_table
@@ -75,9 +75,9 @@ def change_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
     if state.exists:
         text, last = state.get
         doc = json.loads(text) if text is not None else None
-    rows = pd.concat(list(batches)).sort_values("change_id")
+    rows = [row for batch in batches for row in zip(batch["change_id"], batch["kind"], batch["data"])]
     out = []
-    for cid, kind, data in zip(rows["change_id"], rows["kind"], rows["data"]):
+    for cid, kind, data in sorted(rows, key=lambda row: row[0]):
         if cid <= last:
             continue
         before = doc
@@ -97,11 +97,14 @@ def change_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
         state.remove()
     else:
         state.update((json.dumps(doc), int(last)))
-    yield pd.DataFrame(out, columns=["change_id", "path", "change_type", "population", "name_upper"])
+    if out:
+        yield pd.DataFrame(out, columns=["change_id", "path", "change_type", "population", "name_upper"])
 
 
 def change_event_stream(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("path").applyInPandasWithState(
+    """Events of the changes; documents that are no cities have none, so they need no state."""
+    cities = changes.filter(F.split_part("path", F.lit("/"), F.lit(-2)) == "cities")
+    return cities.groupBy("path").applyInPandasWithState(
         change_events, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
