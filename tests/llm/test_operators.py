@@ -201,6 +201,14 @@ def test_lines_with_one_changed_letter_are_similar(spark):
     assert {r["doc_id"]: r["__dropped"] for r in line_dedup.without_repeats(docs).collect()} == {0: 0, 1: 160}
 
 
+def test_lines_of_the_same_frequent_words_share_no_key(spark):
+    rng = random.Random(8)
+    own = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(9))
+    lines = [" ".join(["of the in a to it is"] * 5 + [own() for _ in range(5)]) for _ in range(300)]
+    keys = spark.createDataFrame([(x,) for x in lines], "line string").select(F.explode(line_dedup.keys_of(F.col("line"))).alias("key"))
+    assert keys.distinct().count() == keys.count() >= 300
+
+
 def test_short_copies_go_and_short_variants_stay(spark):
     docs = table(spark, ["Part 1\nPart 2", "Part 2\n\nPart 3\nPart 1"])
     assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()} == {0: "Part 1\nPart 2", 1: "\nPart 3"}

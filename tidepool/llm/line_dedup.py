@@ -1,14 +1,15 @@
 """Keep one of each group of near-duplicate lines in a corpus, by built-in functions only.
 
 Lines are similar if their sets of short character shingles are. To find candidates, a
-line's signature takes only the shingles that begin with a word and end with the next
-one, which costs a fraction of signing every character. Any two of a signature's smallest
-hashes make a band, and lines that share a band are candidates. All candidates that are
-not yet linked through other lines are compared on their whole sets.
+line is keyed by its longest pairs of neighbouring words: long words are rare, so lines
+that share two such pairs are few and mostly copies. All lines that share a key and are not
+yet linked through other lines are compared on their whole sets.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tidepool.llm.graph import connected_components
@@ -20,12 +21,13 @@ from tidepool.session import freed_shuffles, new_output_dir
 # leaves lines of 39 characters or more, some eight words, similar if no shingle recurs.
 SHINGLE = 4
 SIMILARITY = 0.8
-# Smallest hashes in a signature; each two of them are a band. Lines with one changed word
-# of eight always have a band in common, long lines that share 70% of their shingles in
-# 97.5% of cases.
-SIGNATURE = 4
-# Lines of fewer words (or of a script without spaces) are signed at every character.
+# Word pairs in a line's signature; each two of them are a key. A changed word takes two pairs
+# away, so lines that differ by one word always have a key in common.
+WORD_PAIRS = 5
+# Lines of fewer words (or of a script without spaces) are signed by their shingles. A changed
+# letter takes four away, so lines that differ by one letter always have a key in common.
 MIN_WORDS = 5
+SHINGLES_SIGNED = SHINGLE + 2
 # Shorter lines (headings, numbered items) can differ in meaning by one character, so only
 # exact copies of them count as repeats.
 MIN_CHARS = 20
@@ -41,17 +43,30 @@ def shingles(line: Column, width: int = SHINGLE) -> Column:
         lambda i: F.xxhash64(F.substring(b, i + 1, F.lit(4 * width))))))
 
 
-def signature(line: Column) -> Column:
-    """The smallest hashes of the line's shingles that begin with a word."""
-    pairs = lambda words: F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
-    signs = let(F.split(line, " "), lambda w: F.when(F.size(w) < MIN_WORDS, shingles(line)).otherwise(pairs(w)))
-    return let(F.sort_array(signs), lambda s: F.slice(F.array_distinct(F.slice(s, 1, 20 * SIGNATURE)), 1, SIGNATURE))
+def smallest(hashes: Column, n: int) -> Column:
+    """The ``n`` smallest distinct values; of one repeated very often, maybe fewer."""
+    return let(F.sort_array(hashes), lambda s: F.slice(F.array_distinct(F.slice(s, 1, 20 * n)), 1, n))
+
+
+def each_two(hashes: Column, n: int) -> Column:
+    """A hash of each two of up to ``n`` values, or the only value."""
+    return let(hashes, lambda s: F.when(F.size(s) < 2, s).otherwise(F.flatten(F.transform(s, lambda x, i: F.transform(
+        F.slice(s, i + 2, n), lambda y: F.xxhash64(x, y))))))
 
 
-def bands(signature: Column) -> Column:
-    """A hash of each two values of a signature, or the only value."""
-    return let(signature, lambda s: F.when(F.size(s) < 2, s).otherwise(F.flatten(F.transform(s, lambda x, i: F.transform(
-        F.slice(s, i + 2, SIGNATURE), lambda y: F.xxhash64(x, y))))))
+def word_keys(words: Column) -> Column:
+    """Hashes of each two of the longest pairs of a word and the next one."""
+    def ranked(word: Column, following: Column) -> Column:
+        # The length, in the five highest bits, comes first in the order.
+        size = F.least(F.octet_length(word) + F.coalesce(F.octet_length(following), F.lit(0)), F.lit(31))
+        return F.shiftrightunsigned(F.xxhash64(word, following), 6) - F.shiftleft(size.cast("bigint"), 58)
+    return each_two(smallest(F.transform(words, lambda w, i: ranked(w, F.get(words, i + 1))), WORD_PAIRS), WORD_PAIRS)
+
+
+def keys_of(line: Column) -> Column:
+    """The keys under which a line meets similar ones."""
+    by_shingles = each_two(smallest(shingles(line), SHINGLES_SIGNED), SHINGLES_SIGNED)
+    return let(F.split(line, " "), lambda w: F.when(F.size(w) < MIN_WORDS, by_shingles).otherwise(word_keys(w)))
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -82,27 +97,48 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return both.filter(F.when(near, alike)).select("a", "b")
 
 
-def similar_lines(lines: DataFrame, signed: DataFrame) -> DataFrame:
-    """``a`` and ``b``, codes of different lines: links that connect all lines whose shingle
-    sets have a Jaccard similarity of ``SIMILARITY`` or more and that share a band.
+def parities(texts: DataFrame) -> DataFrame:
+    """Per ``code`` the number ``n`` of the line's shingles, and whether the number in each of 1,024 classes is odd."""
+    hashes = texts.select("code", F.explode(shingles(F.col("line"))).alias("h"))
+    bit = F.expr("shiftleft(1L, CAST(shiftright(h, 4) & 63 AS INT))")
+    return hashes.groupBy("code").agg(F.count("*").alias("n"), *(
+        F.bit_xor(F.when(F.col("h").bitwiseAND(15) == i, bit).otherwise(F.lit(0))).alias(f"odd{i}") for i in range(16)))
+
+
+def may_be_similar(a: str, b: str) -> Column:
+    """False only if ``parities`` rule out that two lines' shingle sets are similar.
+
+    Each class of another parity holds a shingle that only one of the lines has.
+    """
+    apart = reduce(Column.__add__, (F.bit_count(F.col(f"{a}.odd{i}").bitwiseXOR(F.col(f"{b}.odd{i}"))) for i in range(16)))
+    return apart <= (F.col(f"{a}.n") + F.col(f"{b}.n")) * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-6
+
+
+def similar_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``id`` and ``root`` of lines, by their codes: groups that connect all lines whose shingle
+    sets have a Jaccard similarity of ``SIMILARITY`` or more and that share a key.
 
-    ``signed`` has the ``code`` and ``signature`` of each line. In every band all lines are
-    first compared with the one of the smallest code, which links most groups of near
-    copies at little cost. Then every two lines that are not linked yet are compared.
+    ``keyed`` has the ``code`` and ``key`` of each line. Under every key all lines are first
+    compared with the one of the smallest code, which links most groups of near copies at
+    little cost. Then every two lines that are not linked yet are compared, unless their
+    parities tell them apart.
     """
-    keyed = signed.select("code", F.explode(bands(F.col("signature"))).alias("band")).repartition("band")
-    ends = keyed.groupBy("band").agg(F.min("code").alias("low"), F.max("code").alias("high")).filter("low < high")
-    shared = staged(keyed.join(ends.select("band", "low"), "band"), "line_bands")
-    wanted = shared.select("code").distinct()
-    texts = staged(lines.select("code", "line").join(wanted.hint("shuffle_hash"), "code").groupBy("code")
-                   .agg(F.min("line").alias("line")), "line_texts")
-    roots = connected_components(confirmed(shared.filter("code != low").select(F.col("code").alias("a"), F.col("low").alias("b")), texts))
-    placed = shared.join(roots, F.col("code") == F.col("id"), "left").select("band", "code", F.coalesce("root", "code").alias("root"))
-    left, right = placed.alias("left"), placed.alias("right")
-    rest = left.join(right, (F.col("left.band") == F.col("right.band")) & (F.col("left.code") < F.col("right.code"))
-                     & (F.col("left.root") != F.col("right.root")))
-    links = confirmed(rest.select(F.col("left.code").alias("a"), F.col("right.code").alias("b")), texts)
-    return links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
+    keyed = keyed.repartition("key").distinct()
+    ends = keyed.groupBy("key").agg(F.min("code").alias("low"), F.max("code").alias("high")).filter("low < high")
+    shared = staged(keyed.join(ends.select("key", "low"), "key"), "line_keys")
+    texts = staged(lines.select("code", "line").join(shared.select("code").distinct().hint("shuffle_hash"), "code")
+                   .groupBy("code").agg(F.min("line").alias("line")), "line_texts")
+    near = confirmed(shared.filter("code != low").select(F.col("code").alias("a"), F.col("low").alias("b")), texts)
+    roots = connected_components(near)
+    placed = shared.join(roots, F.col("code") == F.col("id"), "left").select("key", "code", F.coalesce("root", "code").alias("root"))
+    several = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    rest = staged(placed.join(several.select("key"), "key"), "line_rest")
+    sides = rest.join(parities(texts.join(rest.select("code").distinct(), "code")), "code")
+    left, right = sides.alias("left"), sides.alias("right")
+    pairs = left.join(right, (F.col("left.key") == F.col("right.key")) & (F.col("left.code") < F.col("right.code"))
+                      & (F.col("left.root") != F.col("right.root")) & may_be_similar("left", "right"))
+    links = confirmed(pairs.select(F.col("left.code").alias("a"), F.col("right.code").alias("b")), texts)
+    return connected_components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -112,16 +148,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = lines_of(docs)
     long_enough = F.char_length(F.trim("line")) >= MIN_CHARS
+    places = staged(lines.select("doc_id", "text_hash", "pos", "code", F.when(long_enough, keys_of(F.col("line"))).alias("keys")), "line_places")
+    roots = similar_lines(lines.filter(long_enough), places.select("code", F.explode("keys").alias("key")))
+    copied = places.groupBy("code").count().filter("count > 1").select("code")
+    linked = roots.select(F.col("id").alias("code")).unionByName(roots.select(F.col("root").alias("code")))
+    groups = copied.unionByName(linked).distinct().join(roots, F.col("code") == F.col("id"), "left").select("code", F.coalesce("root", "code").alias("root"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash", "pos")
-    signed = F.when(long_enough, signature(F.col("line")))
-    codes = staged(lines.groupBy("code").agg(F.min(F.struct(place.alias("place"), signed.alias("signature"))).alias("first"), F.count("*").alias("n"))
-                   .select("code", F.col("first.place").alias("first"), "first.signature", "n"), "line_codes")
-    roots = connected_components(similar_lines(lines, codes.filter("signature is not null").select("code", "signature")))
-    groups = codes.join(roots, F.col("code") == F.col("id"), "left").select(
-        "code", "first", "n", F.coalesce("root", "code").alias("root"))
-    firsts = groups.groupBy("root").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).filter("all > 1")
-    repeats = groups.select("code", "root").join(firsts, "root").select("code", "stays")
-    return (lines.select("doc_id", "text_hash", "pos", "code").join(repeats, "code").filter(place != F.col("stays"))
+    members = staged(places.drop("keys").join(groups, "code").select("root", place.alias("place")), "line_members")
+    firsts = members.groupBy("root").agg(F.min("place").alias("stays"))
+    return (members.join(firsts, "root").filter("place != stays").select("place.*")
             .groupBy("doc_id", "text_hash").agg(F.collect_set("pos").alias("dropped")))
 
 
