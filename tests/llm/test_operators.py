@@ -209,6 +209,17 @@ def test_lines_of_the_same_frequent_words_share_no_key(spark):
     assert keys.distinct().count() == keys.count() >= 300
 
 
+def test_parities_rule_out_unlike_lines_only(spark):
+    base = prose(9, 40).split()
+    # Copies made up to differ from the first line in more and more words.
+    lines = [" ".join(w[::-1] if i < n else w for i, w in enumerate(base)) for n in range(40)]
+    sets = [{x[i:i + 4] for i in range(len(x) - 3)} for x in lines]
+    sides = line_dedup.parities(spark.createDataFrame(list(enumerate(lines)), "code bigint, line string"))
+    passed = {(r[0], r[1]) for r in sides.alias("a").join(sides.alias("b"), line_dedup.may_be_similar("a", "b")).select("a.code", "b.code").collect()}
+    alike = {(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets) if len(a & b) >= 0.8 * len(a | b)}
+    assert alike <= passed and len(alike) > 40 and len(passed) < 800
+
+
 def test_short_copies_go_and_short_variants_stay(spark):
     docs = table(spark, ["Part 1\nPart 2", "Part 2\n\nPart 3\nPart 1"])
     assert {r["doc_id"]: r["text"] for r in line_dedup.without_repeats(docs).collect()} == {0: "Part 1\nPart 2", 1: "\nPart 3"}
