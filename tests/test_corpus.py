@@ -91,6 +91,25 @@ def test_word_transitions(spark, sf, docs):
     assert {(r.w1, r.w2, r.next): r.n for r in P.word_transitions(spark, sf).collect()} == dict(c)
 
 
+# Made-up texts: none, empty, blank, repeated ids, a repeated passage and unusual white space.
+ODD_TEXTS = [(1, None), (2, ""), (3, " \n\t "), (4, "a b a b a b"), (4, "a b"), (5, "  x\u2003y\x1cz\u00e9 "), (None, "a b")]
+
+
+def test_word_transitions_of_odd_texts(spark):
+    docs = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string")
+    got = {tuple(r) for r in P.X.word_transitions(docs).collect()}
+    assert got == {("", "", "a", 3), ("", "a", "b", 3), ("a", "b", "a", 2), ("b", "a", "b", 2),
+                   ("", "", "x", 1), ("", "x", "y", 1), ("x", "y", "z\u00e9", 1)}
+    assert {tuple(r) for r in P.X.word_transitions(docs, 1).collect()} == {
+        ("", "a", 3), ("a", "b", 5), ("b", "a", 2), ("", "x", 1), ("x", "y", 1), ("y", "z\u00e9", 1)}
+
+
+def test_word_transitions_shuffles_one_key_per_chain(spark):
+    docs = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string")
+    plan = P.X.word_transitions(docs)._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"keys=\[(\w+)#\d+\]", plan) == ["chain", "chain"]
+
+
 def _vocab_tokens(t):
     for ch in P.T.VOCAB_FILTER_CHARS:
         t = t.replace(ch, " ")

word_transitions: count each chain as one text

Symptom: the count needed more than 0.71 GB of disk for 0.10 GB of documents and was stopped there.
Evidence: five of its eight first tasks had written 499 MB of shuffle data and held up to 403 MB each, mostly room for three separate words per row.
Fix: the words of a chain are joined by spaces, counted as one key, and split again after counting.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1526 -> 1001 s, shuffle 5.92 -> 6.00 GB, spill 5.21 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 105 -> 7 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 8528 -> 4628 s, shuffle 34.63 -> 35.83 GB, spill 31.16 -> 0.00 GB, read 5.87 -> 5.89 GB, longest task 177 -> 18 s, peak JVM execution memory of a task 885 -> 436 MB; with hot keys, at 1 GB of input CPU 283 -> 271 s, shuffle 1.23 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -62,15 +62,20 @@ def word_transitions(docs: DataFrame, prefix_len: int = 2) -> DataFrame:
     starts with empty words, so chains restart per document.
 
     The shifted word arrays are zipped element-wise (linear in the text), never
-    indexed position by position.
+    indexed position by position. A chain is counted as one text, its words joined by
+    spaces: one short key takes less room in memory and shuffle than a column per word.
+    Words hold no white space, so the text splits back into the same words.
     """
     toks = docs.filter(F.col("text").isNotNull()).select(T.whitespace_tokens(F.col("text")).alias("__t"))
     padded = F.concat(F.array_repeat(F.lit(""), prefix_len), F.col("__t"))
     n = F.size("__t")
     shifted = [F.slice(padded, j + 1, n).alias(f"w{j + 1}") for j in range(prefix_len)]
     zipped = F.arrays_zip(*shifted, F.col("__t").alias("next"))
-    ex = toks.filter(n > 0).select(F.inline(zipped))
-    return ex.groupBy(*[f"w{j + 1}" for j in range(prefix_len)], "next").agg(F.count(F.lit(1)).alias("n"))
+    names = [*(f"w{j + 1}" for j in range(prefix_len)), "next"]
+    chains = toks.filter(n > 0).select(F.inline(zipped)).select(F.concat_ws(" ", *names).alias("chain"))
+    counts = chains.groupBy("chain").agg(F.count(F.lit(1)).alias("n"))
+    words = F.split("chain", " ")
+    return counts.select(*[words[i].alias(name) for i, name in enumerate(names)], "n")
 
 
 def fit_vocabulary(docs: DataFrame, size: int) -> DataFrame:
