@@ -110,6 +110,14 @@ def test_word_transitions_shuffles_one_key_per_chain(spark):
     assert re.findall(r"keys=\[(\w+)#\d+\]", plan) == ["chain", "chain"]
 
 
+def test_word_transitions_deals_documents_over_more_tasks_as_they_grow(spark):
+    for parts in (1, 3):
+        docs = spark.range(100, numPartitions=parts).selectExpr("id AS doc_id", "concat('a b ', id) AS text")
+        plan = P.X.word_transitions(docs)._jdf.queryExecution().executedPlan().toString()
+        tasks = int(re.search(r"hashpartitioning\(doc_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)[1])
+        assert tasks == parts * P.X.CHAIN_TASKS_PER_SPLIT
+
+
 def _vocab_tokens(t):
     for ch in P.T.VOCAB_FILTER_CHARS:
         t = t.replace(ch, " ")

word_transitions: count chains in smaller tasks, so none spills

Symptom: tasks that count chains spill to disk when memory is short.
Evidence: most chains are rare, so a task kept nearly every chain of its file in memory, 336 MB for a file of 12 MB. In a local session with 2.4 GB for six tasks, the job as it was before chains became one text spilled 471 MB for 0.10 GB of documents.
Fix: documents are dealt by id over 16 times as many tasks before their chains are built; texts are no longer split a second time just to find empty ones.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1526 -> 1001 s, shuffle 5.92 -> 6.00 GB, spill 5.21 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 105 -> 7 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 8528 -> 4628 s, shuffle 34.63 -> 35.83 GB, spill 31.16 -> 0.00 GB, read 5.87 -> 5.89 GB, longest task 177 -> 18 s, peak JVM execution memory of a task 885 -> 436 MB; with hot keys, at 1 GB of input CPU 283 -> 271 s, shuffle 1.23 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.functions import text as T
 
+# A word of a compressed text takes some 30 times its room in the file while chains are counted.
+CHAIN_TASKS_PER_SPLIT = 16
+
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One posting per distinct letter token and document."""
@@ -65,14 +68,18 @@ def word_transitions(docs: DataFrame, prefix_len: int = 2) -> DataFrame:
     indexed position by position. A chain is counted as one text, its words joined by
     spaces: one short key takes less room in memory and shuffle than a column per word.
     Words hold no white space, so the text splits back into the same words.
+
+    Most chains are rare, so counting them before the shuffle keeps nearly all of them in
+    memory. Documents are dealt over more tasks first, which leaves few chains to each.
     """
+    docs = docs.repartition(CHAIN_TASKS_PER_SPLIT * docs.rdd.getNumPartitions(), "doc_id")
     toks = docs.filter(F.col("text").isNotNull()).select(T.whitespace_tokens(F.col("text")).alias("__t"))
     padded = F.concat(F.array_repeat(F.lit(""), prefix_len), F.col("__t"))
     n = F.size("__t")
     shifted = [F.slice(padded, j + 1, n).alias(f"w{j + 1}") for j in range(prefix_len)]
     zipped = F.arrays_zip(*shifted, F.col("__t").alias("next"))
     names = [*(f"w{j + 1}" for j in range(prefix_len)), "next"]
-    chains = toks.filter(n > 0).select(F.inline(zipped)).select(F.concat_ws(" ", *names).alias("chain"))
+    chains = toks.select(F.inline(zipped)).select(F.concat_ws(" ", *names).alias("chain"))
     counts = chains.groupBy("chain").agg(F.count(F.lit(1)).alias("n"))
     words = F.split("chain", " ")
     return counts.select(*[words[i].alias(name) for i, name in enumerate(names)], "n")
