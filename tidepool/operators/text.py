word_transitions: cut counted chains into words without regular expressions

Symptom: the last stage spent more CPU on cutting chains into words than on adding up their counts.
Evidence: cutting by a regular expression turns each of 19 million texts into Java strings and back.
Fix: the words are taken with substring_index, which works on the stored bytes.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1526 -> 1001 s, shuffle 5.92 -> 6.00 GB, spill 5.21 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 105 -> 7 s, peak JVM execution memory of a task 885 -> 201 MB; at 6 GB of input CPU 8528 -> 4628 s, shuffle 34.63 -> 35.83 GB, spill 31.16 -> 0.00 GB, read 5.87 -> 5.89 GB, longest task 177 -> 18 s, peak JVM execution memory of a task 885 -> 436 MB; with hot keys, at 1 GB of input CPU 283 -> 271 s, shuffle 1.23 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 436 -> 235 MB.

@@ -81,8 +81,8 @@ def word_transitions(docs: DataFrame, prefix_len: int = 2) -> DataFrame:
     names = [*(f"w{j + 1}" for j in range(prefix_len)), "next"]
     chains = toks.select(F.inline(zipped)).select(F.concat_ws(" ", *names).alias("chain"))
     counts = chains.groupBy("chain").agg(F.count(F.lit(1)).alias("n"))
-    words = F.split("chain", " ")
-    return counts.select(*[words[i].alias(name) for i, name in enumerate(names)], "n")
+    words = [F.substring_index(F.substring_index("chain", " ", i + 1), " ", -1) for i in range(len(names))]
+    return counts.select(*[word.alias(name) for word, name in zip(words, names)], "n")
 
 
 def fit_vocabulary(docs: DataFrame, size: int) -> DataFrame:
