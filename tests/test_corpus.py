@@ -115,7 +115,7 @@ def test_word_transitions_deals_documents_over_more_tasks_as_they_grow(spark):
         docs = spark.range(100, numPartitions=parts).selectExpr("id AS doc_id", "concat('a b ', id) AS text")
         plan = P.X.word_transitions(docs)._jdf.queryExecution().executedPlan().toString()
         tasks = int(re.search(r"hashpartitioning\(doc_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan)[1])
-        assert tasks == parts * P.X.CHAIN_TASKS_PER_SPLIT
+        assert tasks == parts * P.X.WORD_TASKS_PER_PARTITION
 
 
 def _vocab_tokens(t):
@@ -137,6 +137,25 @@ def test_fit_vocabulary_and_encode(spark, sf, docs):
         assert enc[d] == [0] * (50 - len(seq)) + seq
 
 
+def test_encode_sequences_of_odd_texts(spark):
+    docs = spark.createDataFrame(ODD_TEXTS, "doc_id long, text string")
+    vocab = spark.createDataFrame([("a", 1), ("b", 2)], "token string, id int")
+    got = sorted(((r.doc_id, list(r.ids)) for r in P.X.encode_sequences(docs, vocab, 5).collect()), key=str)
+    none = [0] * 5
+    # Texts of one id share a sequence, which each of their rows gets.
+    assert got == sorted([(1, none), (2, none), (3, none), (4, [2, 1, 2, 1, 2]), (4, [2, 1, 2, 1, 2]), (5, none),
+                          (None, none)], key=str)
+
+
+def test_encode_sequences_sorts_tokens_in_more_tasks_as_documents_grow(spark):
+    vocab = spark.createDataFrame([("a", 1)], "token string, id int")
+    for parts in (1, 3):
+        docs = spark.range(100, numPartitions=parts).selectExpr("id AS doc_id", "concat('a b ', id) AS text")
+        plan = P.X.encode_sequences(docs, vocab, 5)._jdf.queryExecution().executedPlan().toString()
+        shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+L, (\d+)\), (\w+)", plan)
+        assert set(shuffles) == {("doc_id", str(parts * P.X.WORD_TASKS_PER_PARTITION), "REPARTITION_BY_NUM")}
+
+
 def test_classify_text_language(spark, sf, docs):
     out = {r.doc_id: r for r in P.classify_text_language(spark, sf).collect()}
     labelled = [(d, lang) for d, t, lang in docs if t is not None and lang is not None]

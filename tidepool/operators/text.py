encode_sequences: sort known words in smaller tasks, so none spills

Symptom: tasks that look for the last known words of documents spill to disk when memory is short.
Evidence: each sorted all known words of its file, 269 MB for a file of 12 MB, to keep at most 50 a document. A local session with 1.5 GB for six tasks spilled 102 MB for 0.10 GB of documents, and the input with very common words was stopped at 3,000 MB of an executor's memory.
Fix: documents are dealt by id over 16 times as many tasks first; the steps after that need no shuffle of words any more.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 763 -> 735 s, shuffle 0.50 -> 1.25 GB, spill 1.41 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 33 -> 23 s, peak JVM execution memory of a task 739 -> 203 MB; at 6 GB of input CPU 3618 -> 2938 s, shuffle 2.84 -> 7.41 GB, spill 11.71 -> 0.00 GB, read 11.78 -> 11.79 GB, longest task 45 -> 30 s, peak JVM execution memory of a task 739 -> 237 MB; with hot keys, at 1 GB of input CPU 367 -> 288 s, shuffle 0.22 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 337 -> 144 MB.

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from tidepool.functions import text as T
 
-# A word of a compressed text takes some 30 times its room in the file while chains are counted.
-CHAIN_TASKS_PER_SPLIT = 16
+# Tasks for each partition of documents where every word becomes a row. Such a row takes
+# some 30 times the room of its word in a compressed file.
+WORD_TASKS_PER_PARTITION = 16
 
 
 def build_index(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -60,6 +61,11 @@ def normalized_index(docs: DataFrame, stopwords: Sequence[str], stems: DataFrame
     return terms.select(F.col("token").alias("term"), "doc_id").distinct()
 
 
+def _dealt(docs: DataFrame) -> DataFrame:
+    """Documents dealt by id over more tasks, for steps that hold a row per word in memory."""
+    return docs.repartition(WORD_TASKS_PER_PARTITION * docs.rdd.getNumPartitions(), "doc_id")
+
+
 def word_transitions(docs: DataFrame, prefix_len: int = 2) -> DataFrame:
     """Counts of each next word after every ``prefix_len``-word prefix; each document
     starts with empty words, so chains restart per document.
@@ -72,7 +78,7 @@ def word_transitions(docs: DataFrame, prefix_len: int = 2) -> DataFrame:
     Most chains are rare, so counting them before the shuffle keeps nearly all of them in
     memory. Documents are dealt over more tasks first, which leaves few chains to each.
     """
-    docs = docs.repartition(CHAIN_TASKS_PER_SPLIT * docs.rdd.getNumPartitions(), "doc_id")
+    docs = _dealt(docs)
     toks = docs.filter(F.col("text").isNotNull()).select(T.whitespace_tokens(F.col("text")).alias("__t"))
     padded = F.concat(F.array_repeat(F.lit(""), prefix_len), F.col("__t"))
     n = F.size("__t")
@@ -100,7 +106,12 @@ def fit_vocabulary(docs: DataFrame, size: int) -> DataFrame:
 
 def encode_sequences(docs: DataFrame, vocab: DataFrame, length: int) -> DataFrame:
     """Fixed-length id arrays: known tokens only, the last ``length`` kept in order,
-    left-padded with 0."""
+    left-padded with 0.
+
+    Finding the last tokens sorts all known ones, so documents are dealt over more tasks
+    first. As they are dealt by id, no later step has to shuffle tokens.
+    """
+    docs = _dealt(docs)
     pos = docs.select("doc_id", F.posexplode(T.vocabulary_tokens(F.col("text"))).alias("pos", "token"))
     known = pos.join(F.broadcast(vocab.select("token", "id")), "token")
     w = Window.partitionBy("doc_id").orderBy(F.col("pos").desc())
