document_change_feed: hand only needed columns to Python

Symptom: the change feed takes far more CPU in Python than in the JVM.
Evidence: Spark converts every column to pandas anew for each document. The commit time, which no event uses, took a third of that CPU, as its time zone is converted each time.
Fix: only the id, path, kind and data of changes go to the step that keeps the documents' state.
Effect: at 1 GB of input CPU 1234 -> 649 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5136 -> 2942 s, shuffle 0.36 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.33 GB, longest task 43 -> 23 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 1 GB of input CPU 981 -> 709 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.06 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -102,9 +102,12 @@ def change_events(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 
 def change_event_stream(changes: DataFrame) -> DataFrame:
-    """Events of the changes; documents that are no cities have none, so they need no state."""
+    """Events of the changes; documents that are no cities have none, so they need no state.
+
+    Every column is converted to pandas once per document, so only those that events need go there.
+    """
     cities = changes.filter(F.split_part("path", F.lit("/"), F.lit(-2)) == "cities")
-    return cities.groupBy("path").applyInPandasWithState(
+    return cities.select("change_id", "path", "kind", "data").groupBy("path").applyInPandasWithState(
         change_events, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 
